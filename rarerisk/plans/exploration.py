@@ -18,11 +18,11 @@ def table_profile(spark: SparkSession, base: str) -> DataFrame:
 TABLE_PROFILE_SQL = """
 WITH c AS (
   SELECT count(*) AS n, count(id) AS p0, count(gender) AS p1,
-         count(*) FILTER (WHERE age IS NOT NULL AND NOT isnan(age)) AS p2,
+         count(*) FILTER (WHERE age IS NOT NULL AND NOT CAST(age AS VARCHAR) IN ('nan', '-nan')) AS p2,
          count(hypertension) AS p3, count(heart_disease) AS p4, count(ever_married) AS p5,
          count(work_type) AS p6, count(Residence_type) AS p7,
-         count(*) FILTER (WHERE avg_glucose_level IS NOT NULL AND NOT isnan(avg_glucose_level)) AS p8,
-         count(*) FILTER (WHERE bmi IS NOT NULL AND NOT isnan(bmi)) AS p9,
+         count(*) FILTER (WHERE avg_glucose_level IS NOT NULL AND NOT CAST(avg_glucose_level AS VARCHAR) IN ('nan', '-nan')) AS p8,
+         count(*) FILTER (WHERE bmi IS NOT NULL AND NOT CAST(bmi AS VARCHAR) IN ('nan', '-nan')) AS p9,
          count(smoking_status) AS p10, count(stroke) AS p11
   FROM patient_records)
 SELECT * FROM (
@@ -125,7 +125,7 @@ WITH r AS (
     coalesce(work_type NOT IN ('children', 'Govt_job', 'Never_worked', 'Private', 'Self-employed'), true) AS work_level,
     coalesce(Residence_type NOT IN ('Rural', 'Urban'), true) AS residence_level,
     coalesce(smoking_status NOT IN ('formerly smoked', 'never smoked', 'smokes', 'Unknown'), true) AS smoking_level,
-    coalesce(avg_glucose_level < 0 OR isnan(avg_glucose_level) OR isinf(avg_glucose_level), true) AS glucose_range,
+    coalesce(avg_glucose_level < 0 OR CAST(avg_glucose_level AS VARCHAR) IN ('nan', '-nan') OR isinf(avg_glucose_level), true) AS glucose_range,
     coalesce(stroke NOT IN (0, 1), true) AS label_values
   FROM patient_records)
 SELECT * FROM (

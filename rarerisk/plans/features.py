@@ -34,10 +34,10 @@ def impute_median_bmi(spark: SparkSession, base: str) -> DataFrame:
 
 
 IMPUTE_MEDIAN_BMI_SQL = """
-WITH m AS (SELECT median(bmi) FILTER (WHERE NOT isnan(bmi)) AS med FROM patient_records)
+WITH m AS (SELECT median(bmi) FILTER (WHERE NOT CAST(bmi AS VARCHAR) IN ('nan', '-nan')) AS med FROM patient_records)
 SELECT id,
-       CASE WHEN bmi IS NULL OR isnan(bmi) THEN (SELECT med FROM m) ELSE bmi END AS bmi,
-       (bmi IS NULL OR isnan(bmi)) AND (SELECT med FROM m) IS NOT NULL AS imputed
+       CASE WHEN bmi IS NULL OR CAST(bmi AS VARCHAR) IN ('nan', '-nan') THEN (SELECT med FROM m) ELSE bmi END AS bmi,
+       (bmi IS NULL OR CAST(bmi AS VARCHAR) IN ('nan', '-nan')) AND (SELECT med FROM m) IS NOT NULL AS imputed
 FROM patient_records
 """
 
@@ -55,9 +55,9 @@ def interaction_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 INTERACTION_FEATURES_SQL = """
-WITH m AS (SELECT median(bmi) FILTER (WHERE NOT isnan(bmi)) AS med FROM patient_records)
+WITH m AS (SELECT median(bmi) FILTER (WHERE NOT CAST(bmi AS VARCHAR) IN ('nan', '-nan')) AS med FROM patient_records)
 SELECT id,
-       age * (CASE WHEN bmi IS NULL OR isnan(bmi) THEN (SELECT med FROM m) ELSE bmi END) AS age_bmi,
+       age * (CASE WHEN bmi IS NULL OR CAST(bmi AS VARCHAR) IN ('nan', '-nan') THEN (SELECT med FROM m) ELSE bmi END) AS age_bmi,
        age * CAST(hypertension AS DOUBLE) AS age_hypertension
 FROM patient_records
 """
