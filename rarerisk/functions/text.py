@@ -13,7 +13,8 @@ from rarerisk.schema import MISSING_TOKENS
 
 # White space removed by trimming: ASCII spaces and controls plus the Unicode
 # spaces a browser's trim() also removes (non-breaking, figure, ideographic, BOM...).
-_WS = r"[\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
+WHITESPACE = (r"[\x{0009}-\x{000D} \x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}"
+       r"\x{202F}\x{205F}\x{3000}\x{FEFF}]")
 
 # A decimal number: optional sign, digits with optional point and digits, or a
 # point and digits, then an optional exponent.
@@ -24,7 +25,7 @@ FORM_NUMBER = r"-?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
 def trim_ws(c: Column) -> Column:
     """Trim white space, including tabs, line breaks and non-breaking spaces."""
-    return F.regexp_replace(c, f"^{_WS}+|{_WS}+$", "")
+    return F.regexp_replace(c, f"^{WHITESPACE}+|{WHITESPACE}+$", "")
 
 
 def finite(x: Column) -> Column:
