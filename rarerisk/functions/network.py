@@ -44,14 +44,19 @@ def forward(layers: list[Layer], x: np.ndarray) -> np.ndarray:
 
 
 def probability_udf(layers: list[Layer]):
-    """A vectorised UDF of the input features (one double column each) giving the
-    network's probability; any missing input gives null."""
+    """A vectorised UDF of an array column of input features giving the
+    network's probability; a null array or any missing element gives null."""
     frozen = [Layer(l.n_in, l.n_out, l.activation, np.ascontiguousarray(l.weights, dtype=np.float64),
                     np.asarray(l.bias, dtype=np.float64)) for l in layers]
+    n_in = frozen[0].n_in
+    missing = np.full(n_in, np.nan)
 
     @F.pandas_udf(T.DoubleType())
-    def predict(*cols: pd.Series) -> pd.Series:
-        x = np.column_stack([c.to_numpy(dtype=np.float64, na_value=np.nan) for c in cols])
+    def predict(features: pd.Series) -> pd.Series:
+        if len(features) == 0:
+            return pd.Series([], dtype="float64")
+        rows = [missing if v is None else v for v in features.to_numpy()]
+        x = np.asarray(np.stack(rows), dtype=np.float64)
         with np.errstate(over="ignore", invalid="ignore"):
             p = forward(frozen, x)
         out = pd.Series(p)
@@ -62,5 +67,4 @@ def probability_udf(layers: list[Layer]):
 
 def network_probability(layers: list[Layer], scaled: Column) -> Column:
     """Probability of the network for an array column of scaled features."""
-    n_in = layers[0].n_in
-    return probability_udf(layers)(*[scaled[i] for i in range(n_in)])
+    return probability_udf(layers)(scaled)

@@ -29,8 +29,8 @@ def trim_ws(c: Column) -> Column:
 
 
 def finite(x: Column) -> Column:
-    """``x`` when it is a finite double, else null."""
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    """``x`` when it is a finite double, else null (NaN compares above infinity)."""
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
 def full_number(text: Column, pattern: str = SIGNED_NUMBER) -> Column:

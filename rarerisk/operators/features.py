@@ -193,12 +193,15 @@ class Scaler:
         return self.means[self.features.index(feature)] if feature in self.features else None
 
     def scaled(self, features: Column) -> Column:
-        """Array of (x - mean) / scale per position; a missing x gives null."""
-        elems = []
-        for i, (m, s) in enumerate(zip(self.means, self.scales)):
-            x = finite(features[i])
-            elems.append((x - F.lit(m)) / F.lit(s))
-        return F.array(*elems)
+        """Array of (x - mean) / scale per position; a missing x gives null.
+
+        One higher-order function over the array, with the fitted statistics as
+        literal arrays, so each element expression is built once.
+        """
+        means = F.array(*[F.lit(float(m)) for m in self.means])
+        scales = F.array(*[F.lit(float(s)) for s in self.scales])
+        return F.transform(features, lambda x, i: (finite(x) - F.element_at(means, i + 1))
+                           / F.element_at(scales, i + 1))
 
 
 SCALER_DDL = "position int, feature string, mean double, scale double"
