@@ -35,12 +35,24 @@ def activate(z: np.ndarray, activation: str) -> np.ndarray:
     raise ValueError(f"unknown activation {activation}")
 
 
+# Rows go through the matrix products in blocks of exactly this many (the last
+# padded): BLAS rounding can depend on the matrix shape, and a row's result must
+# not depend on how many rows share its batch.
+ROW_BLOCK = 256
+
+
 def forward(layers: list[Layer], x: np.ndarray) -> np.ndarray:
     """Probabilities for the rows of ``x`` (n, n_in); NaN rows stay NaN."""
-    h = x
-    for layer in layers:
-        h = activate(h @ layer.weights + layer.bias, layer.activation)
-    return h[:, 0]
+    n = x.shape[0]
+    padded = np.zeros((-(-n // ROW_BLOCK) * ROW_BLOCK, x.shape[1]))
+    padded[:n] = x
+    out = np.empty(padded.shape[0])
+    for start in range(0, padded.shape[0], ROW_BLOCK):
+        h = padded[start:start + ROW_BLOCK]
+        for layer in layers:
+            h = activate(h @ layer.weights + layer.bias, layer.activation)
+        out[start:start + ROW_BLOCK] = h[:, 0]
+    return out[:n]
 
 
 def probability_udf(layers: list[Layer]):
