@@ -2,8 +2,8 @@
 
 Every request row is parsed once into its record array; statuses, per-request
 statistics and first-record answers are row-local. Retried deliveries (same
-request_id, identical rows) are dropped on the small outputs, so the shuffle
-that removes them carries answers, not bodies.
+request_id, identical rows) are dropped with a hash ``distinct`` on the small
+outputs, so the shuffle that removes them carries answers, not bodies.
 """
 
 from __future__ import annotations
@@ -17,26 +17,25 @@ from rarerisk.operators import requests as rq
 from rarerisk.operators.features import scaler_from_table, split_feature_name
 from rarerisk.sources.bundle import BundleError, load_bundle
 from rarerisk.sources.payloads import explode_records, with_records
-from rarerisk.session import checkpoint, new_work_path, read_table
+from rarerisk.session import checkpoint, new_work_path, read_table, spread
 from rarerisk.schema import RECORD_FIELDS
 
 
 def parsed_requests(spark: SparkSession, base: str) -> DataFrame:
     """The request log with ``kind``, ``records``, ``status`` and ``reason``."""
-    df = read_table(spark, base, "predict_requests")
+    df = spread(read_table(spark, base, "predict_requests"))
     return rq.with_status(with_records(df))
 
 
 def parse_request_payloads(spark: SparkSession, base: str) -> DataFrame:
     """Records of every distinct request, as text, in body order."""
-    recs = explode_records(parsed_requests(spark, base), ["request_id"])
-    return recs.dropDuplicates(["request_id", "row_no"])
+    return explode_records(parsed_requests(spark, base), ["request_id"]).distinct()
 
 
 def request_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Status and reason of every distinct request that cannot be answered."""
     df = parsed_requests(spark, base).where(F.col("status") != 200)
-    return df.select("request_id", "status", "reason").dropDuplicates(["request_id"])
+    return df.select("request_id", "status", "reason").distinct()
 
 
 def client_request_outcomes(spark: SparkSession, base: str) -> DataFrame:
@@ -45,7 +44,7 @@ def client_request_outcomes(spark: SparkSession, base: str) -> DataFrame:
     The per-client, per-status count is partially aggregated before its shuffle,
     so a client sending a large part of all requests costs one row per task.
     """
-    df = parsed_requests(spark, base).select("request_id", "client_id", "status").dropDuplicates(["request_id"])
+    df = parsed_requests(spark, base).select("request_id", "client_id", "status").distinct()
     counts = df.groupBy("client_id", "status").agg(F.count(F.lit(1)).alias("requests"))
     total = F.sum("requests").over(Window.partitionBy("client_id"))
     return counts.select("client_id", "status", "requests", (F.col("requests") / total).alias("share"))
@@ -54,7 +53,7 @@ def client_request_outcomes(spark: SparkSession, base: str) -> DataFrame:
 def validate_request_records(spark: SparkSession, base: str) -> DataFrame:
     """The form's input rules applied to every record of every request; invalid
     records also go to a quarantine table with their rules."""
-    recs = explode_records(parsed_requests(spark, base), ["request_id"]).dropDuplicates(["request_id", "row_no"])
+    recs = explode_records(parsed_requests(spark, base), ["request_id"]).distinct()
     fields = {f: F.coalesce(F.col(f), F.lit("")) for f in RECORD_FIELDS}
     checked = checkpoint(recs.withColumn("broken", forms.broken_rules(fields))
                          .withColumn("valid", F.size("broken") == 0))
@@ -64,15 +63,13 @@ def validate_request_records(spark: SparkSession, base: str) -> DataFrame:
 
 def impute_bmi_per_request(spark: SparkSession, base: str) -> DataFrame:
     scaler = scaler_from_table(read_table(spark, base, "scaler_stats"))
-    out = rq.impute_bmi_sources(parsed_requests(spark, base), scaler.mean_of("bmi"))
-    return out.dropDuplicates(["request_id", "row_no"])
+    return rq.impute_bmi_sources(parsed_requests(spark, base), scaler.mean_of("bmi")).distinct()
 
 
 def one_hot_batch_local(spark: SparkSession, base: str) -> DataFrame:
     scaler = scaler_from_table(read_table(spark, base, "scaler_stats"))
     vocab = [p for p in (split_feature_name(n) for n in scaler.features) if p]
-    out = rq.batch_local_indicators(parsed_requests(spark, base), vocab)
-    return out.dropDuplicates(["request_id", "row_no"])
+    return rq.batch_local_indicators(parsed_requests(spark, base), vocab).distinct()
 
 
 def answered_requests(spark: SparkSession, base: str) -> DataFrame:
@@ -94,7 +91,7 @@ def answered_requests(spark: SparkSession, base: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, base: str) -> DataFrame:
     """One answer per distinct request; responses and rejects are also written."""
-    answers = checkpoint(answered_requests(spark, base).dropDuplicates(["request_id"]))
+    answers = checkpoint(answered_requests(spark, base).distinct())
     out = new_work_path(spark, "answers")
     answers.where(F.col("status") == 200).select("request_id", "label", "probability") \
         .write.parquet(f"{out}/responses")
@@ -110,7 +107,7 @@ def response_body(status: str = "status") -> F.Column:
 
 
 def request_response_bodies(spark: SparkSession, base: str) -> DataFrame:
-    answers = answered_requests(spark, base).dropDuplicates(["request_id"])
+    answers = answered_requests(spark, base).distinct()
     return answers.select("request_id", "status", response_body().alias("body"))
 
 
@@ -119,6 +116,6 @@ def score_all_request_records(spark: SparkSession, base: str) -> DataFrame:
     bundle = load_bundle(read_table(spark, base, "scaler_stats"), read_table(spark, base, "model_layers"))
     parsed = parsed_requests(spark, base)
     usable = parsed.where(~F.col("reason").isin("unsupported type", "bad body") | F.col("reason").isNull())
-    recs = explode_records(usable, ["request_id"], typed=True).dropDuplicates(["request_id", "row_no"])
+    recs = explode_records(usable, ["request_id"], typed=True)
     scored = rq.score_each_record(recs, bundle.scaler, bundle.layers, 0.5)
-    return scored.select("request_id", "row_no", "probability", "label")
+    return scored.select("request_id", "row_no", "probability", "label").distinct()

@@ -11,7 +11,7 @@ from rarerisk.session import read_table
 
 def normalized_responses(spark: SparkSession, base: str) -> DataFrame:
     """Responses once per request_id, read as the web form reads them."""
-    df = read_table(spark, base, "response_log").dropDuplicates(["request_id"])
+    df = read_table(spark, base, "response_log").distinct()
     return decisions.normalize_response(df)
 
 

@@ -36,3 +36,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has task slots.
+
+    Used before CPU-heavy Python stages: a table stored as a few large files
+    would otherwise parse or score in a handful of tasks. Inputs that already
+    have enough partitions (the usual case for large tables) are left alone.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

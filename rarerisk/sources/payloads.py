@@ -139,11 +139,16 @@ def parse_body(kind: str | None, body: str | None) -> list[dict]:
     return [typed_record(r) for r in rows]
 
 
-@F.pandas_udf(T.ArrayType(RECORD_STRUCT))
-def _parse_udf(kind: pd.Series, body: pd.Series) -> pd.Series:
+def _parse_batch(kind: pd.Series, body: pd.Series) -> pd.Series:
     return pd.Series([parse_body(k, b) for k, b in zip(kind, body)])
 
 
+# Parsing is deterministic, but it is declared otherwise so that the optimizer
+# evaluates it exactly once per row: filters on its output are not pushed below
+# it (which would parse every body a second time).
+_parse_udf = F.pandas_udf(_parse_batch, T.ArrayType(RECORD_STRUCT)).asNondeterministic()
+
+
 def with_records(df: DataFrame, content_type: str = "content_type", body: str = "body") -> DataFrame:
     """Add ``kind`` and ``records``: the body's records (RECORD_STRUCT) in body
     order; empty when nothing parses."""
