@@ -2,8 +2,10 @@
 
 Every job reads its log as a file stream in arrival order, keeps its progress
 in a checkpoint under the shared folder and writes through ``foreachBatch``
-into one sub-folder per micro-batch id, overwritten if the batch is replayed.
-A stop and restart therefore neither loses nor repeats results.
+into one sub-folder per micro-batch id and attempt. A batch replayed after a
+failure writes a second attempt of identical rows, and readers keep one
+committed attempt per batch, so a stop and restart neither loses nor repeats
+results and nothing is ever deleted.
 
 Exactly-once deduplication of a key that may repeat at any later point keeps
 one state entry per key (``dropDuplicates`` without a watermark); for logs of
@@ -13,6 +15,7 @@ event-time watermark drop their state once the watermark passes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +47,15 @@ def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger:
             .parquet(folder))
 
 
+def _attempt_path(out: str, batch_id: int) -> str:
+    return f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+
+
 def batch_sink(out: str) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch writer: batch ``b`` goes to ``out/batch_id=b``, replaced if
-    the batch runs again after a failure."""
+    """A foreachBatch writer: batch ``b`` goes to a new attempt folder under
+    ``out/batch_id=b``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.write.mode("errorifexists").parquet(_attempt_path(out, batch_id))
     return write
 
 
@@ -58,12 +65,19 @@ def split_sink(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable
         batch.persist()
         try:
             for path, select in outputs.items():
-                select(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+                select(batch).write.mode("errorifexists").parquet(_attempt_path(path, batch_id))
         finally:
             batch.unpersist()
     return write
 
 
+def _one_attempt(df: DataFrame) -> DataFrame:
+    """Rows of the first committed attempt of every batch (attempts of a batch
+    hold identical rows). The attempt table has one row per batch and attempt."""
+    first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return df.join(first, ["batch_id", "attempt"]).drop("attempt")
+
+
 def run_to_end(stream: DataFrame, writer, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available, then stop (restartable from ``checkpoint``)."""
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(writer)
@@ -71,20 +85,14 @@ def run_to_end(stream: DataFrame, writer, checkpoint: str, output_mode: str = "a
     query.awaitTermination()
 
 
-def read_appended(spark: SparkSession, out: str, schema: str | None = None) -> DataFrame:
+def read_appended(spark: SparkSession, out: str) -> DataFrame:
     """All rows written by a batch sink (without the batch id)."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    try:
-        return reader.parquet(out).drop("batch_id")
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    return _one_attempt(spark.read.parquet(out)).drop("batch_id")
 
 
 def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """The last written row of every key from an update-mode batch sink."""
-    df = spark.read.parquet(out)
+    df = _one_attempt(spark.read.parquet(out))
     others = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])
