@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rarerisk.operators.ranking import running_totals
 from rarerisk.schema import DEFAULT_THRESHOLD
+from rarerisk.session import checkpoint
 
 # The notebook's threshold grid, 81 points from 0.1 to 0.9 as NumPy's linspace
 # builds it: lo + i * ((hi - lo) / (n - 1)), with the last point exactly hi.
@@ -165,7 +166,9 @@ def score_counts(scores: DataFrame) -> DataFrame:
     y = F.col("stroke")
     distinct = scores.groupBy(RUN, "probability").agg(
         F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
-    return running_totals(distinct, [RUN], ["probability"], ["pos", "neg"])
+    # The running totals read this table several times (cut points, range
+    # totals, windows); it is materialised once instead of rescanning the log.
+    return running_totals(checkpoint(distinct), [RUN], ["probability"], ["pos", "neg"])
 
 
 def roc_auc(scores: DataFrame) -> DataFrame:

@@ -30,10 +30,14 @@ def quantile_buckets(df: DataFrame, partition_cols: list[str], order_col: str,
     if n_buckets <= 1:
         return df.withColumn("_bucket", F.lit(0))
     fractions = [i / n_buckets for i in range(1, n_buckets)]
+    if not partition_cols:
+        # One list of n_buckets - 1 cut points: a literal, no join needed.
+        cuts = df.agg(F.percentile_approx(order_col, fractions, accuracy).alias("q")).first()["q"] or []
+        literal = F.array(*[F.lit(c) for c in sorted(set(cuts))])
+        return df.withColumn("_bucket", F.size(F.filter(literal, lambda c: c < F.col(order_col))))
     cuts = df.groupBy(*partition_cols).agg(
         F.percentile_approx(order_col, fractions, accuracy).alias("_cuts"))
-    joined = df.join(cuts, partition_cols) if partition_cols else df.join(cuts.hint("broadcast"))
-    return joined.withColumn(
+    return df.join(cuts, partition_cols).withColumn(
         "_bucket", F.size(F.filter("_cuts", lambda c: c < F.col(order_col)))).drop("_cuts")
 
 
@@ -71,7 +75,8 @@ def expand_copies(df: DataFrame, count_col: str) -> DataFrame:
 
     Small counts expand in place. Large counts are first cut into chunks of at
     most COPY_CHUNK, the chunk rows are spread by a shuffle, and each chunk then
-    expands in its own task, so no array or task grows with a hot key.
+    expands in its own task, so no array or task grows with a hot key. Both
+    branches read ``df``, so pass a materialised table.
     """
     others = [c for c in df.columns if c != count_col]
     n = F.col(count_col)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rarerisk.operators import sampling
 from rarerisk.schema import SPLIT_SEED, TEST_FRACTION
-from rarerisk.session import read_table
+from rarerisk.session import checkpoint, read_table
 
 VALIDATION_FRACTION = 0.2
 
@@ -22,7 +22,7 @@ def stratified_split(spark: SparkSession, base: str) -> DataFrame:
     """Each record labelled 'test' or 'train': ceil(20%) test rows with class
     quotas by largest remainder, chosen in a seeded order."""
     df = read_table(spark, base, "patient_records").select("id", "stroke")
-    decided = split_patients(df)
+    decided = checkpoint(split_patients(df))
     rows = sampling.split_rows(
         decided, {"test": F.col("test_copies"), "train": F.col("copies") - F.col("test_copies")},
         keep=["id", "stroke"])
@@ -32,7 +32,7 @@ def stratified_split(spark: SparkSession, base: str) -> DataFrame:
 def tail_validation_split(spark: SparkSession, base: str) -> DataFrame:
     """Rows in id order: the first floor(80%) train, the rest validate."""
     collapsed = sampling.collapse_copies(read_table(spark, base, "patient_records").select("id"))
-    decided = sampling.tail_split(collapsed, ["id"], VALIDATION_FRACTION)
+    decided = checkpoint(sampling.tail_split(collapsed, ["id"], VALIDATION_FRACTION))
     return sampling.split_rows(
         decided, {"train": F.col("head_copies"), "validation": F.col("copies") - F.col("head_copies")},
         keep=["id"])
