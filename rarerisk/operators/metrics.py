@@ -16,7 +16,7 @@ from rarerisk.operators.ranking import running_totals
 from rarerisk.schema import DEFAULT_THRESHOLD
 from rarerisk.session import checkpoint
 
-# The notebook's threshold grid, 81 points from 0.1 to 0.9 as NumPy's linspace
+# The training workflow's threshold grid, 81 points from 0.1 to 0.9 as NumPy's linspace
 # builds it: lo + i * ((hi - lo) / (n - 1)), with the last point exactly hi.
 SWEEP_LO, SWEEP_HI, SWEEP_N = 0.1, 0.9, 81
 SWEEP_GRID = [SWEEP_LO + i * ((SWEEP_HI - SWEEP_LO) / (SWEEP_N - 1)) for i in range(SWEEP_N - 1)] + [SWEEP_HI]

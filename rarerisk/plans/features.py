@@ -12,7 +12,7 @@ from rarerisk.session import read_table
 
 def prepared_features(df: DataFrame, median: float | None = None,
                       vocab: list[tuple[str, str]] | None = None) -> tuple[DataFrame, list[str]]:
-    """The notebook's preparation: bmi filled with the table median, the two
+    """The training workflow's preparation: bmi filled with the table median, the two
     interactions and drop-first indicators of the fitted vocabulary.
 
     Returns the table with a ``features`` array and the feature names in order.

@@ -66,7 +66,7 @@ LABELLED_SCHEMA = T.StructType(RECORD_SCHEMA.fields + [T.StructField("stroke", T
 # Display names of the label values in the class chart.
 CLASS_NAMES = {0: "No Stroke", 1: "Stroke"}
 
-# Settings the training notebook fixes.
+# Settings of the training workflow.
 TEST_FRACTION = 0.2
 SPLIT_SEED = 42
 SMOTE_K = 5

@@ -1,4 +1,4 @@
-"""Splits, SMOTE and the notebook's training-data counts."""
+"""Splits, SMOTE and the training workflow's training-data counts."""
 
 import numpy as np
 import pytest
