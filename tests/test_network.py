@@ -78,3 +78,36 @@ def test_bundle_round_trip_and_refusal(spark, scratch):
     layer_df = spark.read.parquet(f"{scratch}/b/layers")
     with pytest.raises(BundleError):
         load_bundle(bad, layer_df)
+
+
+def test_scores_agree_after_reload_and_across_paths(spark, data_dir, scratch):
+    """Batch scoring, the reloaded bundle and per-record request scoring agree."""
+    import os
+
+    from rarerisk.operators import requests as rq
+    from rarerisk.plans.scoring import flag_and_band
+    from rarerisk.sources.payloads import with_records
+    from rarerisk.schema import RECORD_FIELDS
+
+    base = os.path.join(data_dir, "sf0.001")
+    bundle = load_bundle(spark.read.parquet(f"{base}/scaler_stats.parquet"),
+                         spark.read.parquet(f"{base}/model_layers.parquet"))
+    save_bundle(spark, bundle, f"{scratch}/bundle")
+    again = read_bundle(spark, f"{scratch}/bundle")
+    records = spark.read.parquet(f"{base}/scoring_records.parquet").where("bmi IS NOT NULL AND NOT isnan(bmi)")
+    first = flag_and_band(records, bundle, None).select("id", "probability")
+    second = flag_and_band(records, again, None).select("id", "probability")
+    assert first.exceptAll(second).count() == 0
+    # The same records sent as one-record CSV requests, scored on their own.
+    header = ",".join(RECORD_FIELDS)
+    line = F.concat_ws(",", *[F.col(c).cast("string") for c in RECORD_FIELDS])
+    requests = records.select(F.col("id").alias("request_id"), F.lit("text/csv").alias("content_type"),
+                              F.concat(F.lit(header + "\n"), line, F.lit("\n")).alias("body"))
+    from rarerisk.sources.payloads import explode_records
+
+    exploded = explode_records(with_records(requests), ["request_id"], typed=True)
+    per_record = rq.score_each_record(exploded, bundle.scaler, bundle.layers).select(
+        F.col("request_id").alias("id"), "probability")
+    joined = first.distinct().join(per_record.withColumnRenamed("probability", "p2").distinct(), "id")
+    assert joined.where(F.abs(F.col("probability") - F.col("p2")) > 1e-12).count() == 0
+    assert joined.count() == first.distinct().count()
