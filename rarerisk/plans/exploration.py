@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rarerisk.operators import profiling
-from rarerisk.session import read_table
+from rarerisk.session import new_work_path, read_table
 
 CATEGORICAL_COLUMNS = ["gender", "hypertension", "heart_disease", "ever_married", "work_type",
                        "Residence_type", "smoking_status", "stroke"]
@@ -111,8 +111,12 @@ FROM patient_records
 
 
 def validate_training_records(spark: SparkSession, base: str) -> DataFrame:
-    """Rows breaking each record-domain rule (all nine rules always listed)."""
-    return profiling.rule_failure_counts(read_table(spark, base, "patient_records"))
+    """Rows breaking each record-domain rule (all nine rules always listed);
+    the breaking rows are written to a quarantine table with their rules."""
+    df = read_table(spark, base, "patient_records")
+    _, quarantine = profiling.split_valid_training(df)
+    quarantine.write.parquet(new_work_path(spark, "training-quarantine"))
+    return profiling.rule_failure_counts(df)
 
 
 VALIDATE_TRAINING_RECORDS_SQL = """
