@@ -9,7 +9,7 @@ outputs, so the shuffle that removes them carries answers, not bodies.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarerisk.operators import forms
@@ -99,7 +99,7 @@ def score_requests(spark: SparkSession, base: str) -> DataFrame:
     return answers.select("request_id", "status", "label", "probability")
 
 
-def response_body(status: str = "status") -> F.Column:
+def response_body(status: str = "status") -> Column:
     """The JSON body the service returns: label and probability, or the error detail."""
     ok = F.to_json(F.struct(F.col("label").alias("label"), F.col("probability").alias("probability")))
     err = F.to_json(F.struct(F.col("reason").alias("detail")))

@@ -18,7 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarerisk.operators import decisions
@@ -103,18 +103,18 @@ def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def event_time(ntz_col: str) -> F.Column:
+def event_time(ntz_col: str) -> Column:
     """A wall-clock (time-zone-less) log time as an event-time instant, reading
     the wall clock as UTC so windows and days never shift with the session zone."""
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), F.col(ntz_col)))
 
 
-def wall_clock(instant: F.Column) -> F.Column:
+def wall_clock(instant: Column) -> Column:
     """Back from an event-time instant to the log's wall-clock time."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH_NTZ))
 
 
-def wall_date(instant: F.Column) -> F.Column:
+def wall_date(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
 
 
