@@ -159,6 +159,37 @@ def feature_vector(names: list[str], indicator_for=None) -> Column:
     return F.array(*elems)
 
 
+def fit_fill_and_vocabulary(df: DataFrame, col: str = "bmi", text_cols: list[str] | None = None
+                            ) -> tuple[float | None, list[tuple[str, str]]]:
+    """The exact median of ``col`` and the drop-first vocabulary, from one pass.
+
+    Each set holds one text column's distinct levels (a handful for category
+    columns); a column with more than MAX_LEVELS_PER_COLUMN levels is rejected.
+    """
+    text_cols = text_cols or TEXT_COLUMNS
+    row = df.agg(
+        F.median(present(F.col(col))).alias("_median"),
+        *[F.array_sort(F.collect_set(F.col(f"`{c}`"))).alias(c) for c in text_cols],
+    ).first()
+    vocab = []
+    for c in text_cols:
+        levels = row[c] or []
+        if len(levels) > MAX_LEVELS_PER_COLUMN:
+            raise ValueError(f"column {c} has more than {MAX_LEVELS_PER_COLUMN} levels")
+        # Spark's string order is code-point order; Python's sort agrees.
+        vocab += [(c, level) for level in sorted(levels)[1:]]
+    return row["_median"], vocab
+
+
+def fill_and_minimums(df: DataFrame, col: str = "bmi", text_cols: list[str] | None = None
+                      ) -> tuple[float | None, dict[str, str | None]]:
+    """The exact median of ``col`` and each text column's smallest level, from one pass."""
+    text_cols = text_cols or TEXT_COLUMNS
+    row = df.agg(F.median(present(F.col(col))).alias("_median"),
+                 *[F.min(F.col(f"`{c}`")).alias(c) for c in text_cols]).first()
+    return row["_median"], {c: row[c] for c in text_cols}
+
+
 def table_minimum_levels(df: DataFrame, text_cols: list[str] | None = None) -> dict[str, str | None]:
     """The smallest non-null value of each text column over the whole table (the
     level a batch-local drop-first encoding drops)."""

@@ -17,6 +17,8 @@ def prepared_features(df: DataFrame, median: float | None = None,
 
     Returns the table with a ``features`` array and the feature names in order.
     """
+    if median is None and vocab is None:
+        median, vocab = feat.fit_fill_and_vocabulary(df, "bmi", TEXT_COLUMNS)
     if median is None:
         median = feat.exact_median(df, "bmi")
     if vocab is None:
@@ -116,7 +118,8 @@ def align_to_features(spark: SparkSession, base: str) -> DataFrame:
     the table's own median and drop-first levels as batch scoring aligns them."""
     df = read_table(spark, base, "scoring_records")
     names = list(feat.scaler_from_table(read_table(spark, base, "scaler_stats")).features)
-    out = table_encoding_features(df, names, feat.exact_median(df, "bmi"), feat.table_minimum_levels(df))
+    median, minimums = feat.fill_and_minimums(df)
+    out = table_encoding_features(df, names, median, minimums)
     return out.select("id", "features")
 
 
