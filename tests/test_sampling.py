@@ -80,3 +80,13 @@ def test_smote_needs_more_than_k(spark):
     pos, _ = points(spark, 5)
     with pytest.raises(ValueError):
         synthetic_rows(pos, exact_knn(pos, 5), 10, 5, 42)
+
+
+def test_large_copy_counts_expand_in_chunks(spark, monkeypatch):
+    from rarerisk.operators import ranking
+
+    monkeypatch.setattr(ranking, "COPY_CHUNK", 7)
+    df = spark.createDataFrame([(1, 50), (2, 3), (3, 7), (4, 8)], "id long, n long")
+    rows = ranking.expand_copies(df, "n")
+    got = {r["id"]: r["count"] for r in rows.groupBy("id").count().collect()}
+    assert got == {1: 50, 2: 3, 3: 7, 4: 8}
