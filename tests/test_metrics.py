@@ -4,7 +4,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from rarerisk.operators import metrics as m
 from rarerisk.operators.ranking import running_totals

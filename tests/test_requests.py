@@ -1,7 +1,5 @@
 """Request bodies: formats, rejects and per-request preparation."""
 
-import pytest
-from pyspark.sql import functions as F
 
 from rarerisk.operators import requests as rq
 from rarerisk.sources.payloads import explode_records, parse_body, with_records
