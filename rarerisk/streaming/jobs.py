@@ -78,11 +78,22 @@ def _one_attempt(df: DataFrame) -> DataFrame:
     return df.join(first, ["batch_id", "attempt"]).drop("attempt")
 
 
-def run_to_end(stream: DataFrame, writer, checkpoint: str, output_mode: str = "append") -> None:
-    """Process everything available, then stop (restartable from ``checkpoint``)."""
+def run_to_end(stream: DataFrame, writer, checkpoint: str, output_mode: str = "append"):
+    """Process everything available, then stop (restartable from ``checkpoint``).
+    Returns the finished query, whose progress holds the final watermark."""
     query = (stream.writeStream.outputMode(output_mode).foreachBatch(writer)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    return query
+
+
+def final_watermark(query) -> str | None:
+    """The event-time watermark reached by a finished query (UTC, ISO text)."""
+    for progress in reversed(query.recentProgress or []):
+        mark = (progress.get("eventTime") or {}).get("watermark")
+        if mark:
+            return mark
+    return None
 
 
 def read_appended(spark: SparkSession, out: str) -> DataFrame:
@@ -159,9 +170,17 @@ def run_dedupe_submissions(spark: SparkSession, folder: str, out: str) -> DataFr
 
 
 def run_hourly_submission_counts(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    run_to_end(hourly_submission_counts(table_stream(spark, folder, "form_submissions")),
-               batch_sink(f"{out}/counts"), f"{out}/checkpoint", output_mode="update")
-    return read_latest(spark, f"{out}/counts", ["hour_start", "hour_end"])
+    """Hourly counts once the log is drained; ``closed`` tells the hours the
+    watermark has passed (final counts) from those still open."""
+    query = run_to_end(hourly_submission_counts(table_stream(spark, folder, "form_submissions")),
+                       batch_sink(f"{out}/counts"), f"{out}/checkpoint", output_mode="update")
+    counts = read_latest(spark, f"{out}/counts", ["hour_start", "hour_end"])
+    mark = final_watermark(query)
+    if mark is None:
+        return counts.withColumn("closed", F.lit(False))
+    # The watermark is an instant; event times read wall-clock log times as UTC.
+    closed_before = wall_clock(F.to_timestamp(F.lit(mark)))
+    return counts.withColumn("closed", F.col("hour_end") <= closed_before)
 
 
 def run_daily_band_counts(spark: SparkSession, folder: str, out: str) -> DataFrame:
