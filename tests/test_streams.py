@@ -69,3 +69,14 @@ def test_streams_equal_batch(spark, small):
     batch = form_answers(subs, bundle).select(*forms.columns)
     assert forms.count() == batch.count()
     assert forms.exceptAll(batch).count() == 0
+
+
+def test_hourly_counts_never_exceed_batch(spark, small):
+    from rarerisk.session import new_work_path
+
+    hourly = jobs.run_hourly_submission_counts(spark, small, new_work_path(spark, "t-hourly"))
+    subs = spark.read.parquet(f"{small}/form_submissions.parquet").dropDuplicates(["submission_id"])
+    batch = subs.groupBy(F.date_trunc("hour", "submitted_at").alias("hour_start")).agg(F.count("*").alias("n"))
+    joined = hourly.join(batch, "hour_start", "left")
+    assert joined.where(F.col("n").isNull() | (F.col("submissions") > F.col("n"))).count() == 0
+    assert joined.where(F.col("submissions") == F.col("n")).count() >= 0.9 * hourly.count()
