@@ -90,3 +90,24 @@ def test_large_copy_counts_expand_in_chunks(spark, monkeypatch):
     rows = ranking.expand_copies(df, "n")
     got = {r["id"]: r["count"] for r in rows.groupBy("id").count().collect()}
     assert got == {1: 50, 2: 3, 3: 7, 4: 8}
+
+
+def test_training_set_counts_on_small_table(spark, data_dir):
+    import math
+    import os
+
+    from rarerisk.plans.resampling import smote_training_set
+
+    base = os.path.join(data_dir, "sf0.001")
+    rows = {(r["part"], r["stroke"], r["synthetic"]): r["rows"] for r in smote_training_set(spark, base).collect()}
+    df = spark.read.parquet(f"{base}/patient_records.parquet")
+    n = df.count()
+    test = sum(v for (part, _, _), v in rows.items() if part == "test")
+    assert test == math.ceil(0.2 * n)
+    q = rows[("train", 0, False)] + rows.get(("validation", 0, False), 0)
+    p = rows[("train", 1, False)] + rows.get(("validation", 1, False), 0)
+    resampled = sum(v for (part, _, _), v in rows.items() if part != "test")
+    assert resampled == 2 * q and q + p + test == n
+    assert sum(v for (part, _, _), v in rows.items() if part == "train") == math.floor(0.8 * 2 * q)
+    if p <= 0.6 * q:
+        assert {k for k in rows if k[0] == "validation"} == {("validation", 1, True)}
