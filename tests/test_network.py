@@ -111,3 +111,20 @@ def test_scores_agree_after_reload_and_across_paths(spark, data_dir, scratch):
     joined = first.distinct().join(per_record.withColumnRenamed("probability", "p2").distinct(), "id")
     assert joined.where(F.abs(F.col("probability") - F.col("p2")) > 1e-12).count() == 0
     assert joined.count() == first.distinct().count()
+
+
+def test_flags_are_row_local_given_the_median(spark, data_dir):
+    import os
+
+    from rarerisk.operators.features import exact_median
+    from rarerisk.plans.scoring import flag_and_band
+
+    base = os.path.join(data_dir, "sf0.001")
+    bundle = load_bundle(spark.read.parquet(f"{base}/scaler_stats.parquet"),
+                         spark.read.parquet(f"{base}/model_layers.parquet"))
+    records = spark.read.parquet(f"{base}/scoring_records.parquet")
+    median = exact_median(records)
+    whole = flag_and_band(records, bundle, median)
+    part = flag_and_band(records.where("id % 3 = 0"), bundle, median)
+    assert part.exceptAll(whole.where("id % 3 = 0")).count() == 0
+    assert part.count() == records.where("id % 3 = 0").count()
