@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarerisk.llm import pieces, simhash, text_rules, url_rules
+from rarerisk.llm import pieces, quality, simhash, text_rules, url_rules, warc
 from rarerisk.llm.token_counts import count_tokens
 from rarerisk.llm.vocabulary import read_model
-from rarerisk.session import read_table
+from rarerisk.session import new_work_path, read_table
 
 CONTEXT_TOKENS = 4096
+MIN_QUALITY = 0.3
 URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 
@@ -46,3 +47,23 @@ def text_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document and the least id among its near duplicates."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, max_bits=3)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, by a classifier that never learns from a fifth of the ids."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.train(documents, labels.where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all crawled pages to WARC archives, each payload once, and list the records read back."""
+    warc.register(spark)
+    path = new_work_path(spark, "archives")
+    warc.archive_records(read_table(spark, folder, "pages")).write.format("warc").mode("append").save(path)
+    records = spark.read.format("warc").load(path)
+    return records.select(warc.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          warc.page_of(F.col("refers_to")).alias("refers_to"))
