@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarerisk.llm import pieces, quality, simhash, text_rules, url_rules, warc
+from rarerisk.llm import leaks, pieces, quality, secrets, simhash, text_rules, url_rules, warc
 from rarerisk.llm.token_counts import count_tokens
 from rarerisk.llm.vocabulary import read_model
 from rarerisk.session import new_work_path, read_table
@@ -49,13 +49,23 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, folder, "documents"), shingle=3, max_bits=3)
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document's label is left out of training: every fifth checksum of the id; never for null ids."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def quality_model(spark: SparkSession, folder: str, documents: DataFrame) -> quality.QualityModel:
+    """Classifier fitted on the labelled ``documents`` that are not held out."""
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
+    return quality.train(documents.select("doc_id", "text"), labels.where(~is_held_out(F.col("doc_id"))))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, by a classifier that never learns from a fifth of the ids."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.train(documents, labels.where(~held_out))
-    scored = documents.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
+    model = quality_model(spark, folder, documents)
+    scored = documents.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"),
+                              quality.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
@@ -67,3 +77,23 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     records = spark.read.format("warc").load(path)
     return records.select(warc.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           warc.page_of(F.col("refers_to")).alias("refers_to"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the fixed patterns, their digest, and all spans with those the tagger adds."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = documents.select("doc_id", secrets.secret_spans(F.col("text"), secrets.train(documents)).alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("found", lambda s: s.kind != "tagged")
+    return found.select("doc_id", *map(counted, secrets.KINDS[:3]), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, as it stands or with other numbers, names and units."""
+    return leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("text_hash")

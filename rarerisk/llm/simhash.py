@@ -181,19 +181,44 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
             .mapInArrow(lambda batches: _link_groups(batches, max_bits, width), "a long, b long"))
 
 
-def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3, doc_id: str = "doc_id",
-                    text: str = "text") -> DataFrame:
+def _grouped(documents: DataFrame, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(``doc_id``, ``text_hash``, ``fingerprint``) of each row, and the ``root`` and least id of each fingerprint."""
+    prints = checkpoint(documents.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                                         fingerprint(F.col("text"), shingle).alias("fingerprint")))
+    distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
+    roots = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    return prints, distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
+def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """One row per row of ``documents``: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
 
     Texts are linked if their fingerprints differ in at most ``max_bits`` bits, and
     ``component_id`` is the least id that links lead to (null if all its ids are null). Null and
-    blank texts have the fingerprint 0. Other columns are not read.
+    blank texts have the fingerprint 0. Columns other than ``doc_id`` and ``text`` are not read.
     """
-    prints = checkpoint(documents.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle).alias("fingerprint")))
-    distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    roots = connected_components(near_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
-    grouped = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    prints, grouped = _grouped(documents, shingle, max_bits)
     least = grouped.groupBy("root").agg(F.min("least_id").alias("component_id"))
     component = grouped.join(least, "root").select("fingerprint", "component_id")
     return prints.join(component, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """``documents`` with one row of each group of near duplicates: that with the least id (null ids last).
+
+    Rows that agree in ``doc_id`` and ``text`` count as one; which of them stays is open. All
+    columns are kept. Whole texts move only for a join with a very long list of rows to drop.
+    """
+    prints, grouped = _grouped(documents, shingle, max_bits)
+    rows = (prints.groupBy("doc_id", "text_hash", "fingerprint").agg(F.count("*").alias("copies"))
+            .join(grouped.select("fingerprint", "root"), "fingerprint")
+            .withColumn("rank", F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")))
+    first = rows.groupBy("root").agg(F.min("rank").alias("first"))
+    ranked = rows.join(first, "root").select(F.col("doc_id").alias("other_id"), F.col("text_hash").alias("other_hash"),
+                                             F.col("rank").eqNullSafe(F.col("first")).alias("stays"), "copies")
+    others = small_if_counted(ranked.where(~F.col("stays") | (F.col("copies") > 1)))
+    same = F.xxhash64("text").eqNullSafe(F.col("other_hash")) & F.col("doc_id").eqNullSafe(F.col("other_id"))
+    single = documents.join(others, same, "left_anti")
+    repeated = documents.join(others.where("stays"), same, "left_semi").withColumn("other_hash", F.xxhash64("text"))
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "other_hash"]).drop("other_hash"))
