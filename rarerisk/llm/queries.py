@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarerisk.llm import leaks, pieces, quality, secrets, simhash, text_rules, url_rules, warc
+from rarerisk.llm import leaks, pieces, quality, repeats, secrets, simhash, text_rules, url_rules, warc
 from rarerisk.llm.token_counts import count_tokens
 from rarerisk.llm.vocabulary import read_model
 from rarerisk.session import new_work_path, read_table
 
 CONTEXT_TOKENS = 4096
 MIN_QUALITY = 0.3
+REPEATED_BYTES = 200
 URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block"))
 
@@ -97,3 +98,8 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, as it stands or with other numbers, names and units."""
     return leaks.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("text_hash")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere too."""
+    return repeats.cut_repeats(read_table(spark, folder, "documents"), REPEATED_BYTES)
