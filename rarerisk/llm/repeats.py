@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rarerisk.session import checkpoint
 
-KMER = 24
+KMER = 40
 BLOCK_BYTES = 2_000_000
 BASE = 0x9E3779B97F4A7C15 | 5
 TABLE = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -83,38 +83,33 @@ def _runs(text: Column, length: int) -> Column:
 
 
 class SuffixBlock:
-    """Suffix order of a block of bytes, as far as ``length`` bytes decide it, by doubling ranks."""
+    """Suffix order of a block of symbols, as far as ``length`` of them decide it; equal ones by place."""
 
     def __init__(self, symbols: np.ndarray, length: int):
-        self.length, self.levels, self.size = length, [], len(symbols)
-        rank, width = np.append(symbols, -1).astype(np.int64), 1
-        self.levels.append((1, rank))
+        self.size = len(symbols)
+        rank, width = symbols + 1, 1
         while width < length:
-            step = min(width, length - width)
-            ahead = np.concatenate([rank[step:], np.full(step, rank[-1])])
-            _, rank = np.unique(rank * (int(rank.max()) + 2) + ahead + 1, return_inverse=True)
-            width += step
-            self.levels.append((width, rank))
-        self.order = np.argsort(rank[:-1], kind="stable")
-
-    def common(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-        """Length of the common prefix of the suffixes at ``i`` and ``j``, up to ``length``."""
-        full = self.levels[-1][1][i] == self.levels[-1][1][j]
-        found, i, j = np.zeros(len(i), np.int64), i.copy(), j.copy()
-        for width, rank in reversed(self.levels[:-1]):
-            for _ in range(2):
-                same = np.where(~full & (i < self.size) & (j < self.size) & (rank[i] == rank[j]), width, 0)
-                found, i, j = found + same, np.minimum(i + same, self.size), np.minimum(j + same, self.size)
-        return np.where(full, self.length, np.minimum(found, self.length))
-
-    def longest_factors(self, later: bool = False) -> np.ndarray:
-        """For each place the longest match, up to ``length``, that starts earlier (or ``later``).
-
-        The best such match is next in suffix order among the earlier places, on either side:
-        the previous and the next smaller position.
+            bits = int(rank.max() + 1).bit_length()
+            value, reach = rank, width
+            for _ in range(max(2, 62 // bits) - 1):
+                if reach < length:
+                    at = max(reach - width, min(reach, length - width))
+                    ahead = np.zeros_like(rank)
+                    ahead[:max(0, self.size - at)] = rank[at:]
+                    value, reach = value << bits | ahead, at + width
+            _, rank = np.unique(value, return_inverse=True)
+            rank, width = rank + 1, reach
+        self.rank = rank
+        self.order = np.argsort(rank, kind="stable")
+
+    def has_factor(self, later: bool = False) -> np.ndarray:
+        """Whether the longest match that starts earlier (or ``later``) reaches the full length at each place.
+
+        The longest earlier match is next in suffix order among the earlier places, on either
+        side: at the previous or the next smaller position.
         """
         place = self.size - 1 - self.order if later else self.order
-        best = np.zeros(self.size, np.int64)
+        found = np.zeros(self.size, bool)
         for turn in (slice(None), slice(None, None, -1)):
             values, order = np.append(place[turn], -1), self.order[turn]
             smaller = np.arange(-1, self.size - 1)
@@ -122,9 +117,8 @@ class SuffixBlock:
             while len(todo):
                 smaller[todo] = smaller[smaller[todo]]
                 todo = todo[values[smaller[todo]] > values[todo]]
-            has = smaller >= 0
-            best[order[has]] = np.maximum(best[order[has]], self.common(order[has], order[smaller[has]]))
-        return best
+            found[order] |= (smaller >= 0) & (self.rank[order[smaller]] == self.rank[order])
+        return found
 
 
 def repeated_starts(texts: list[bytes], length: int, keep_first: bool = False) -> list[np.ndarray]:
@@ -134,10 +128,10 @@ def repeated_starts(texts: list[bytes], length: int, keep_first: bool = False) -
     ends = np.cumsum(sizes)
     symbols[ends - 1] = 256 + np.arange(len(texts))
     block = SuffixBlock(symbols, length)
-    longest = block.longest_factors()
+    found = block.has_factor()
     if not keep_first:
-        longest = np.maximum(longest, block.longest_factors(later=True))
-    return [longest[end - size:max(end - size, end - length)] >= length for end, size in zip(ends, sizes)]
+        found |= block.has_factor(later=True)
+    return [found[end - size:max(end - size, end - length)] for end, size in zip(ends, sizes)]
 
 
 def _settle(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
