@@ -135,7 +135,8 @@ def _training_windows(texts: list[str]) -> tuple[np.ndarray, ...]:
             if not labels[first]:
                 labels[first:last] = INSIDE
                 labels[first] = BEGIN
-        for at in range(0, len(matches) - WINDOW + 1, WINDOW):
+        last = len(matches) - WINDOW
+        for at in sorted({*range(0, last, WINDOW // 2), last} if last >= 0 else ()):
             if not at or labels[at:at + WINDOW].any():
                 rows.append((own[at + 1:at + 1 + WINDOW], own[at:at + WINDOW], own[at + 2:at + 2 + WINDOW],
                              np.full(WINDOW, file_class(text)), labels[at:at + WINDOW]))
@@ -188,8 +189,9 @@ def fit(texts: list[str], rounds: int = 100, rate: float = 0.3, decay: float = 1
 
 def train(documents: DataFrame, text: str = "text", max_rows: int = TRAINING_ROWS) -> SecretTagger:
     """Fit on at most ``max_rows`` texts of up to 20,000 bytes each, those with the least hash."""
-    rows = (documents.select(F.col(text).alias("text")).where(F.octet_length("text") <= TRAINING_BYTES)
-            .orderBy(F.xxhash64("text"), "text").limit(max_rows).collect())
+    texts = documents.select(F.col(text).alias("text"), F.xxhash64(text).alias("hash")).where(F.octet_length("text") <= TRAINING_BYTES)
+    last = texts.select("hash").distinct().orderBy("hash").limit(max_rows).agg(F.max("hash")).first()[0]
+    rows = texts.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash").collect()
     return fit([r["text"] for r in rows])
 
 
