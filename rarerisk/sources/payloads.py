@@ -68,7 +68,7 @@ def parse_json_records(body: str) -> list[list[str | None]]:
     """An object is one record; a list of objects one per element; else none."""
     try:
         value = json.loads(body, parse_float=str, parse_int=str, parse_constant=_reject_constant)
-    except ValueError:
+    except (ValueError, RecursionError):  # also a body nested too deeply to read
         return []
     if isinstance(value, dict):
         objs = [value]
