@@ -1,8 +1,7 @@
 """Feed-forward network evaluation inside Spark tasks.
 
-The weights of a small dense network (at most a few hundred thousand numbers,
-checked when the bundle is loaded) travel with the task closure; each Arrow batch
-of rows becomes one NumPy matrix product per layer, with no per-row Python.
+The weights travel with the scoring function, which Spark ships as a broadcast
+variable once it is larger than a megabyte; each Arrow batch of rows becomes one NumPy matrix product per layer, with no per-row Python.
 """
 
 from __future__ import annotations

@@ -11,13 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rarerisk.functions.text import finite
-from rarerisk.schema import NUMERIC_FEATURES, TEXT_COLUMNS
-
-# More distinct levels than this in one text column is treated as a data error:
-# it would explode the feature layout.
-MAX_LEVELS_PER_COLUMN = 1000
+from rarerisk.schema import NUMERIC_FEATURES, RECORD_SCHEMA, TEXT_COLUMNS
 
 
 def present(c: Column) -> Column:
@@ -25,6 +22,12 @@ def present(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def with_record_columns(df: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
+    """Exactly the columns of ``schema``: absent ones are added as missing, others dropped."""
+    return df.select(*[(F.col(f"`{f.name}`") if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in schema.fields])
+
+
 # ---------------------------------------------------------------- imputation
 
 def exact_median(df: DataFrame, col: str = "bmi") -> float | None:
@@ -110,8 +113,6 @@ def fit_vocabulary(df: DataFrame, text_cols: list[str] | None = None) -> list[tu
     found: dict[str, list[str]] = {c: [] for c in text_cols}
     for r in levels.toLocalIterator():
         found[r["column"]].append(r["level"])
-        if len(found[r["column"]]) > MAX_LEVELS_PER_COLUMN:
-            raise ValueError(f"column {r['column']} has more than {MAX_LEVELS_PER_COLUMN} levels")
     vocab = []
     for c in text_cols:
         # Python sorts str by code point, the same order Spark uses.
@@ -150,35 +151,20 @@ def numeric_feature(name: str) -> Column:
 
 def feature_vector(names: list[str], indicator_for=None) -> Column:
     """Array of the named features, numeric ones from columns and indicators from
-    ``indicator_for(column, level)`` (trained-vocabulary encoding by default)."""
+    ``indicator_for(column, level)`` (trained-vocabulary encoding by default). A name
+    that is neither is a feature the records never produce: 0.0."""
     indicator_for = indicator_for or indicator
     elems = []
     for n in names:
         parts = split_feature_name(n)
-        elems.append(indicator_for(*parts) if parts else numeric_feature(n))
+        elems.append(indicator_for(*parts) if parts else numeric_feature(n) if n in NUMERIC_FEATURES else F.lit(0.0))
     return F.array(*elems)
 
 
 def fit_fill_and_vocabulary(df: DataFrame, col: str = "bmi", text_cols: list[str] | None = None
                             ) -> tuple[float | None, list[tuple[str, str]]]:
-    """The exact median of ``col`` and the drop-first vocabulary, from one pass.
-
-    Each set holds one text column's distinct levels (a handful for category
-    columns); a column with more than MAX_LEVELS_PER_COLUMN levels is rejected.
-    """
-    text_cols = text_cols or TEXT_COLUMNS
-    row = df.agg(
-        F.median(present(F.col(col))).alias("_median"),
-        *[F.array_sort(F.collect_set(F.col(f"`{c}`"))).alias(c) for c in text_cols],
-    ).first()
-    vocab = []
-    for c in text_cols:
-        levels = row[c] or []
-        if len(levels) > MAX_LEVELS_PER_COLUMN:
-            raise ValueError(f"column {c} has more than {MAX_LEVELS_PER_COLUMN} levels")
-        # Spark's string order is code-point order; Python's sort agrees.
-        vocab += [(c, level) for level in sorted(levels)[1:]]
-    return row["_median"], vocab
+    """The exact median of ``col`` and the drop-first vocabulary, for any number of levels."""
+    return exact_median(df, col), fit_vocabulary(df, text_cols)
 
 
 def fill_and_minimums(df: DataFrame, col: str = "bmi", text_cols: list[str] | None = None

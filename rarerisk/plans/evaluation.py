@@ -251,3 +251,47 @@ def run_evaluation_report(spark: SparkSession, base: str) -> DataFrame:
         F.try_divide(F.col("tp").cast("double"), F.col("positives")).alias("recall_at_threshold"),
         rank.cast("int").alias("rank"),
     )
+
+
+GROUPS = ("gender", "hypertension", "heart_disease", "ever_married", "work_type", "Residence_type", "smoking_status")
+
+
+def group_holdout_report(spark: SparkSession, base: str) -> DataFrame:
+    """For which groups of patients each run misses strokes or raises false alarms at its tuned threshold."""
+    scores = _scores(spark, base)
+    tuned = m.best_threshold(m.threshold_sweep(scores)).select("run_id", "threshold")
+    decade = (F.floor(F.col("age") / 10) * 10).cast("string")
+    levels = F.array(*[F.struct(F.lit(name).alias("attribute"), level.alias("level"))
+                       for name, level in [*((c, F.col(c).cast("string")) for c in GROUPS), ("age_decade", decade)]])
+    people = read_table(spark, base, "patient_records").select("id", levels.alias("groups")).dropDuplicates(["id"])
+    unknown = F.array(*[F.struct(F.lit(c).alias("attribute"), F.lit(None).cast("string").alias("level"))
+                        for c in (*GROUPS, "age_decade")])
+    judged = scores.join(tuned, "run_id").join(people, "id", "left").select(
+        "run_id", (F.col("stroke") == 1).alias("positive"), (F.col("probability") >= F.col("threshold")).alias("flagged"),
+        F.inline(F.coalesce("groups", unknown)))
+    counts = judged.groupBy("run_id", "attribute", F.coalesce("level", F.lit("(none)")).alias("level")).agg(
+        F.count("*").alias("rows"), F.count_if("positive").alias("positives"),
+        F.count_if(F.col("positive") & ~F.col("flagged")).alias("missed"),
+        F.count_if(~F.col("positive") & F.col("flagged")).alias("false_alarms"))
+    positives, negatives = F.col("positives"), F.col("rows") - F.col("positives")
+    return counts.select(
+        "*", F.when(positives > 0, (positives - F.col("missed")) / positives).otherwise(0.0).alias("recall"),
+        F.when(negatives > 0, F.col("false_alarms") / negatives).otherwise(0.0).alias("false_alarm_rate"))
+
+
+GROUP_HOLDOUT_REPORT_SQL = f"""
+WITH {_CLEAN_SQL}, tuned AS ({BEST_THRESHOLD_SQL}),
+p AS (SELECT DISTINCT ON (id) * FROM patient_records),
+j AS (SELECT s.run_id, s.stroke, s.probability >= t.threshold AS flagged, p.*
+      EXCLUDE (id, stroke) FROM s JOIN tuned t ON s.run_id = t.run_id LEFT JOIN p ON s.id = p.id),
+g AS ({" UNION ALL ".join(
+    f"SELECT run_id, stroke, flagged, '{name}' AS attribute, coalesce(CAST({level} AS VARCHAR), '(none)') AS level FROM j"
+    for name, level in [*((c, c) for c in GROUPS), ("age_decade", "CAST(10 * floor(age / 10) AS BIGINT)")])}),
+c AS (SELECT run_id, attribute, level, count(*) AS rows, count(*) FILTER (WHERE stroke = 1) AS positives,
+             count(*) FILTER (WHERE stroke = 1 AND NOT flagged) AS missed,
+             count(*) FILTER (WHERE stroke = 0 AND flagged) AS false_alarms
+      FROM g GROUP BY ALL)
+SELECT *, CASE WHEN positives > 0 THEN (positives - missed) / positives ELSE 0 END AS recall,
+       CASE WHEN rows > positives THEN false_alarms / (rows - positives) ELSE 0 END AS false_alarm_rate
+FROM c
+"""

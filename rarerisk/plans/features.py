@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rarerisk.operators import features as feat
 from rarerisk.schema import NUMERIC_FEATURES, TEXT_COLUMNS
-from rarerisk.session import read_table
+from rarerisk.session import new_work_path, read_table
 
 
 def prepared_features(df: DataFrame, median: float | None = None,
@@ -97,10 +97,12 @@ def prepare_training_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scaler_fit(spark: SparkSession, base: str) -> DataFrame:
-    """Mean and population standard deviation of every prepared feature."""
+    """Mean and population standard deviation of every prepared feature, saved as a bundle's scaler."""
     df = read_table(spark, base, "patient_records")
     prepared, names = prepared_features(df)
-    return feat.scaler_table(prepared, names)
+    path = f"{new_work_path(spark, 'bundle')}/scaler"
+    feat.scaler_table(prepared, names).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def table_encoding_features(df: DataFrame, names: list[str], median: float | None,

@@ -11,7 +11,7 @@ from rarerisk.operators import requests as rq
 from rarerisk.schema import RECORD_FIELDS
 from rarerisk.sources.bundle import Bundle, load_bundle
 from rarerisk.sources.payloads import with_records
-from rarerisk.session import checkpoint, new_work_path, read_table, spread
+from rarerisk.session import checkpoint, new_work_path, read_table
 
 ANSWER_COLUMNS = ["submission_id", "valid", "probability", "label", "band", "percent"]
 
@@ -42,7 +42,7 @@ def score_form_submissions(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct submission checked and, when valid, scored and banded;
     invalid forms go to a quarantine table with their broken rules."""
     bundle = load_bundle(read_table(spark, base, "scaler_stats"), read_table(spark, base, "model_layers"))
-    subs = spread(read_table(spark, base, "form_submissions").distinct())
+    subs = read_table(spark, base, "form_submissions").distinct()
     answers = checkpoint(form_answers(subs, bundle))
     answers.where(~F.col("valid")).select("submission_id", "broken") \
         .write.parquet(new_work_path(spark, "form-quarantine"))

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rarerisk.operators import forms
+from rarerisk.operators import decisions, forms
 from rarerisk.operators import requests as rq
 from rarerisk.operators.features import scaler_from_table, split_feature_name
 from rarerisk.sources.bundle import BundleError, load_bundle
@@ -91,7 +91,7 @@ def answered_requests(spark: SparkSession, base: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, base: str) -> DataFrame:
     """One answer per distinct request; responses and rejects are also written."""
-    answers = checkpoint(answered_requests(spark, base).distinct())
+    answers = checkpoint(answered_requests(spark, base).dropDuplicates(["request_id"]))
     out = new_work_path(spark, "answers")
     answers.where(F.col("status") == 200).select("request_id", "label", "probability") \
         .write.parquet(f"{out}/responses")
@@ -107,7 +107,7 @@ def response_body(status: str = "status") -> Column:
 
 
 def request_response_bodies(spark: SparkSession, base: str) -> DataFrame:
-    answers = answered_requests(spark, base).distinct()
+    answers = answered_requests(spark, base).dropDuplicates(["request_id"])
     return answers.select("request_id", "status", response_body().alias("body"))
 
 
@@ -118,4 +118,20 @@ def score_all_request_records(spark: SparkSession, base: str) -> DataFrame:
     usable = parsed.where(~F.col("reason").isin("unsupported type", "bad body") | F.col("reason").isNull())
     recs = explode_records(usable, ["request_id"], typed=True)
     scored = rq.score_each_record(recs, bundle.scaler, bundle.layers, 0.5)
-    return scored.select("request_id", "row_no", "probability", "label").distinct()
+    return scored.select("request_id", "row_no", "probability", "label").dropDuplicates(["request_id", "row_no"])
+
+
+def replay_logged_responses(spark: SparkSession, base: str) -> DataFrame:
+    """The logged requests answered again with the saved model, and whose risk band that would change."""
+    logged = decisions.normalize_response(read_table(spark, base, "response_log")).drop("body").dropDuplicates(["request_id"])
+    expected = F.col("expected")
+
+    def band() -> Column:
+        return decisions.band(F.col("probability"), F.col("label"), label_decides=False)
+
+    before = logged.select("request_id", F.col("status").alias("logged_status"),
+                           F.when(expected, F.col("probability")).alias("logged_probability"),
+                           F.when(expected, band()).alias("logged_band"))
+    answers = answered_requests(spark, base).select(
+        "request_id", "status", "probability", F.when(F.col("status") == 200, band()).alias("band")).dropDuplicates(["request_id"])
+    return before.join(answers, "request_id", "left").withColumn("changed", F.col("logged_band") != F.col("band"))

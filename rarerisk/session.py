@@ -19,11 +19,12 @@ def shared_dir(spark: SparkSession) -> str:
     that they survive the loss of any executor. The setting must be present.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    if path:
+        spark.sparkContext.setCheckpointDir(path)
+    else:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

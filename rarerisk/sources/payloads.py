@@ -38,6 +38,7 @@ RECORD_STRUCT = T.StructType(
 _STRIP = "\t\n\x0b\x0c\r \xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000\ufeff"
 _NUMBER = re.compile(SIGNED_NUMBER)
 _MISSING = frozenset(MISSING_TOKENS)
+LONE_RETURN = re.compile(r"\r(?!\n)")
 
 csv.field_size_limit(sys.maxsize)
 
@@ -53,38 +54,45 @@ def _reject_constant(name: str):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
-def _json_text(v):
-    """A JSON value as text: strings unescaped, numbers as written, null as None."""
-    if v is None:
+class _Number(str):
+    """A JSON number as it was written."""
+
+
+def _json_text(v, nested: bool = False):
+    """A JSON value as text: numbers as written; at the top, strings unescaped and null as None."""
+    if isinstance(v, _Number) or isinstance(v, str) and not nested:
+        return str(v)
+    if v is None and not nested:
         return None
-    if isinstance(v, str):
-        return v
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(v, list):
+        return f"[{','.join(_json_text(x, True) for x in v)}]"
+    if isinstance(v, dict):
+        return f"{{{','.join(json.dumps(k, ensure_ascii=False) + ':' + _json_text(x, True) for k, x in v.items())}}}"
+    return json.dumps(v, ensure_ascii=False)
 
 
 def parse_json_records(body: str) -> list[list[str | None]]:
     """An object is one record; a list of objects one per element; else none."""
     try:
-        value = json.loads(body, parse_float=str, parse_int=str, parse_constant=_reject_constant)
+        value = json.loads(body, parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
+        objs = value if isinstance(value, list) else [value]
+        if not all(isinstance(x, dict) for x in objs):
+            return []
+        return [[_json_text(o.get(f)) for f in RECORD_FIELDS] for o in objs]
     except (ValueError, RecursionError):  # also a body nested too deeply to read
         return []
-    if isinstance(value, dict):
-        objs = [value]
-    elif isinstance(value, list) and all(isinstance(x, dict) for x in value):
-        objs = value
-    else:
-        return []
-    return [[_json_text(o.get(f)) for f in RECORD_FIELDS] for o in objs]
 
 
 def parse_csv_records(body: str) -> list[list[str | None]]:
     """First line is the header (names in any order); each later non-blank line is
-    a record; RFC 4180 quoting; empty fields are null; short lines pad with null;
+    a record; a carriage return ends a line only before a line feed; RFC 4180 quoting; empty fields are null; short lines pad with null;
     a line longer than the header voids the whole body."""
     try:
-        rows = list(csv.reader(io.StringIO(body, newline="")))
+        # The reader would end a line at a lone carriage return, so a spare character stands in for it.
+        spare = next(c for c in map(chr, range(0xE000, 0x10FFFF)) if c not in body) if LONE_RETURN.search(body) else ""
+        rows = list(csv.reader(io.StringIO(LONE_RETURN.sub(spare, body), newline="")))
+        if spare:
+            rows = [[cell.replace(spare, "\r") for cell in row] for row in rows]
     except csv.Error:
         return []
     if not rows:

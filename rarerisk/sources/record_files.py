@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rarerisk.functions.text import trim_ws
+from rarerisk.functions.text import SIGNED_NUMBER, trim_ws
 from rarerisk.schema import LABELLED_SCHEMA, MISSING_TOKENS
 
 
@@ -60,7 +60,7 @@ def _typed(text: Column, dtype: T.DataType, column: str, source: Column) -> Colu
     """Cast CSV text to ``dtype``; text that is present but not a number fails the job."""
     if isinstance(dtype, T.StringType):
         return text
-    value = text.try_cast(dtype)
+    value = F.when(text.rlike(rf"^\s*{SIGNED_NUMBER}\s*\z"), text.try_cast(dtype))
     message = F.concat(F.lit(f"bad number in column {column} of file "), source, F.lit(": "), text)
     return F.when(text.isNotNull() & value.isNull(), F.raise_error(message).cast(dtype)).otherwise(value)
 

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from rarerisk.operators import decisions
 from rarerisk.plans.forms_scoring import form_answers
 from rarerisk.sources.bundle import Bundle
-from rarerisk.session import new_work_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -37,25 +36,29 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``name.parquet``
-    or ``name/*.parquet``), a bounded number of files per micro-batch."""
+def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 64) -> DataFrame:
+    """Stream table ``name`` in ``folder``, be ``name.parquet`` one file or a folder of
+    part files, a bounded number of files per micro-batch."""
     static = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    # Given as a pattern, a stream's path may name a file as well as a folder.
     return (spark.readStream.schema(static.schema)
             .option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", f"{name}.parquet")
-            .parquet(folder))
+            .parquet(f"{folder.rstrip('/')}/{name}[.]parquet"))
 
 
-def _attempt_path(out: str, batch_id: int) -> str:
-    return f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+def _write_attempt(rows: DataFrame, out: str, batch_id: int) -> None:
+    """Write a batch to a new attempt folder, then note the attempt as committed."""
+    attempt = f"a{uuid.uuid4().hex}"  # a letter first: readers would take some names of digits for numbers
+    rows.write.mode("errorifexists").parquet(f"{out}/batch_id={batch_id}/attempt={attempt}")
+    done = rows.sparkSession.range(1).select(F.lit(batch_id).alias("batch_id"), F.lit(attempt).alias("attempt"))
+    done.write.mode("append").parquet(f"{out}-committed")
 
 
 def batch_sink(out: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch writer: batch ``b`` goes to a new attempt folder under
     ``out/batch_id=b``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(_attempt_path(out, batch_id))
+        _write_attempt(batch, out, batch_id)
     return write
 
 
@@ -65,17 +68,16 @@ def split_sink(outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> Callable
         batch.persist()
         try:
             for path, select in outputs.items():
-                select(batch).write.mode("errorifexists").parquet(_attempt_path(path, batch_id))
+                _write_attempt(select(batch), path, batch_id)
         finally:
             batch.unpersist()
     return write
 
 
-def _one_attempt(df: DataFrame) -> DataFrame:
-    """Rows of the first committed attempt of every batch (attempts of a batch
-    hold identical rows). The attempt table has one row per batch and attempt."""
-    first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return df.join(first, ["batch_id", "attempt"]).drop("attempt")
+def _one_attempt(spark: SparkSession, out: str) -> DataFrame:
+    """Rows of one committed attempt of every batch; attempts that broke off are ignored."""
+    first = spark.read.parquet(f"{out}-committed").groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(out).join(first, ["batch_id", "attempt"]).drop("attempt")
 
 
 def run_to_end(stream: DataFrame, writer, checkpoint: str, output_mode: str = "append"):
@@ -98,12 +100,12 @@ def final_watermark(query) -> str | None:
 
 def read_appended(spark: SparkSession, out: str) -> DataFrame:
     """All rows written by a batch sink (without the batch id)."""
-    return _one_attempt(spark.read.parquet(out)).drop("batch_id")
+    return _one_attempt(spark, out).drop("batch_id")
 
 
 def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """The last written row of every key from an update-mode batch sink."""
-    df = _one_attempt(spark.read.parquet(out))
+    df = _one_attempt(spark, out)
     others = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in others])
@@ -214,7 +216,3 @@ def run_score_requests(spark: SparkSession, folder: str, out: str, bundle: Bundl
     })
     run_to_end(answered, writer, f"{out}/checkpoint")
     return read_appended(spark, f"{out}/responses")
-
-
-def fresh_output(spark: SparkSession, label: str) -> str:
-    return new_work_path(spark, label)

@@ -128,3 +128,13 @@ def test_flags_are_row_local_given_the_median(spark, data_dir):
     part = flag_and_band(records.where("id % 3 = 0"), bundle, median)
     assert part.exceptAll(whole.where("id % 3 = 0")).count() == 0
     assert part.count() == records.where("id % 3 = 0").count()
+
+
+def test_merged_summaries_train_as_well(spark):
+    """More partitions than the driver reads summaries of: executors merge them, and the loss still falls."""
+    rng = np.random.default_rng(3)
+    rows = [(int(a > 0), [float(a), float(b)]) for a, b in rng.normal(size=(800, 2))]
+    df = spark.createDataFrame(rows, "stroke int, features array<double>")
+    result = fit_mlp(df, df.limit(200), 2, MLPConfig(hidden=(4,), dropout=(0.0,), epochs=3, learning_rate=0.05, batch_size=8, partitions=40))
+    assert result.history[-1]["loss"] < result.history[0]["loss"]
+    assert result.history[-1]["val_auc"] > 0.9

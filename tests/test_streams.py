@@ -63,12 +63,26 @@ def test_streams_equal_batch(spark, small):
     from rarerisk.session import new_work_path
 
     bands = jobs.run_daily_band_counts(spark, small, new_work_path(spark, "t-bands"))
-    assert bands.exceptAll(batch_daily_bands(spark, small)).count() == 0
+    want = batch_daily_bands(spark, small)
+    assert bands.exceptAll(want).count() == 0 and want.exceptAll(bands).count() == 0
     forms = jobs.run_score_submissions(spark, small, new_work_path(spark, "t-forms"), bundle)
     subs = spark.read.parquet(f"{small}/form_submissions.parquet").dropDuplicates(["submission_id"])
     batch = form_answers(subs, bundle).select(*forms.columns)
     assert forms.count() == batch.count()
     assert forms.exceptAll(batch).count() == 0
+    assert forms.count() > 0
+
+
+def test_folder_table_and_broken_attempt(spark, small, scratch):
+    """A table of several part files is read whole, and an attempt that broke off is ignored."""
+    rows = spark.read.parquet(f"{small}/form_submissions.parquet")
+    rows.repartition(5).write.parquet(f"{scratch}/form_submissions.parquet")
+    got = jobs.run_dedupe_submissions(spark, scratch, f"{scratch}/out")
+    rows.limit(3).write.parquet(f"{scratch}/out/rows/batch_id=0/attempt=0")
+    again = jobs.read_appended(spark, f"{scratch}/out/rows")
+    want = rows.dropDuplicates(["submission_id"])
+    assert got.count() == again.count() == want.count() > 0
+    assert want.select("submission_id").subtract(again.select("submission_id")).count() == 0
 
 
 def test_hourly_counts_never_exceed_batch(spark, small):
