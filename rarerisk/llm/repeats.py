@@ -161,7 +161,8 @@ def repeated_ranges(documents: DataFrame, length: int, text: str = "text") -> Da
     """(``text_hash``, ``size``, ``a``, ``b``): windows of ``length`` bytes that start in [a, b) of a text occur elsewhere too."""
     held = documents.select(F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("size"), F.col(text).alias("text"))
     key = ["text_hash", "size"]
-    runs = held.select(*key, F.inline(_runs(F.col("text"), length)))
+    # Read twice below; cutting texts into stretches costs more than storing these few numbers each.
+    runs = checkpoint(held.select(*key, F.inline(_runs(F.col("text"), length))))
     shared = runs.groupBy("m").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     hits = checkpoint(runs.join(shared, "m").groupBy("m", "s", *key, "a", "b").agg(F.count("*").alias("n")))
     alike = hits.groupBy("m", "s").agg(F.sum("n").alias("n"), F.min(F.struct(*key, "a", "b")).alias("first"))
