@@ -127,7 +127,7 @@ def replay_logged_responses(spark: SparkSession, base: str) -> DataFrame:
     expected = F.col("expected")
 
     def band() -> Column:
-        return decisions.band(F.col("probability"), F.col("label"), label_decides=False)
+        return decisions.band(F.col("probability"), F.col("label"), label_decides=True)
 
     before = logged.select("request_id", F.col("status").alias("logged_status"),
                            F.when(expected, F.col("probability")).alias("logged_probability"),

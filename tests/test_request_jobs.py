@@ -39,3 +39,13 @@ def test_rejects_are_the_non_200_answers(spark, small):
     rejects = requests.request_rejects(spark, small).select("request_id", "status")
     answers = requests.score_requests(spark, small).where("status <> 200").select("request_id", "status")
     assert rejects.exceptAll(answers).count() == 0 and answers.exceptAll(rejects).count() == 0
+
+
+def test_replay_bands_logged_responses_as_the_form_does(spark, data_dir):
+    from rarerisk.plans import requests, responses
+
+    base = f"{data_dir}/sf0.001"
+    replay = requests.replay_logged_responses(spark, base)
+    logged = {r["request_id"]: r["logged_band"] for r in replay.collect()}
+    bands = {r["request_id"]: r["band"] for r in responses.risk_bands(spark, base).collect()}
+    assert bands and {k: v for k, v in logged.items() if v is not None} == bands
