@@ -164,7 +164,9 @@ def repeated_ranges(documents: DataFrame, length: int, text: str = "text") -> Da
     # Read twice below; cutting texts into stretches costs more than storing these few numbers each.
     runs = checkpoint(held.select(*key, F.inline(_runs(F.col("text"), length))))
     shared = runs.groupBy("m").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    hits = checkpoint(runs.join(shared, "m").groupBy("m", "s", *key, "a", "b").agg(F.count("*").alias("n")))
+    # Dealt anew by text after the join, so that Spark can split the join of a k-mer that very many texts hold.
+    hits = checkpoint(runs.join(shared, "m").repartition("m", "s", "text_hash")
+                      .groupBy("m", "s", *key, "a", "b").agg(F.count("*").alias("n")))
     alike = hits.groupBy("m", "s").agg(F.sum("n").alias("n"), F.min(F.struct(*key, "a", "b")).alias("first"))
     mixed = hits.groupBy("m").agg((F.min("s") != F.max("s")).alias("mixed")).where("mixed")
     sent = (alike.join(mixed, "m").select("m", "s", "first.*", (F.col("n") == 1).alias("open"))
