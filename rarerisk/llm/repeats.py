@@ -4,7 +4,8 @@ A text is cut into stretches whose windows of ``length`` bytes share one k-mer,
 windows share it too, so they only have to be sought among the stretches of one hash. Most of these
 are settled by counting: a hash that occurs once has no repeats, and equal stretches repeat in
 full. Only the others travel as bytes; in each block of them a suffix array with longest-factor
-arrays tells which windows occur elsewhere.
+arrays tells which windows occur elsewhere. Where one hash has more stretches than a block holds, as
+around a passage quoted in many texts, equal windows are brought together by a shuffle instead.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ KMER = 40
 BLOCK_BYTES = 2_000_000
 BASE = 0x9E3779B97F4A7C15 | 5
 TABLE = np.random.default_rng(1).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-RUN = "struct<m:long,s:long,a:int,b:int>"
-RANGE = "text_hash long, size int, a int, b int"
+RUN = "struct<m:long,s:long,width:int,at:array<int>>"
+RANGE = "text_hash long, size int, width int, at array<int>"
 
 
 def _powers(base: int, size: int) -> np.ndarray:
@@ -71,17 +72,35 @@ def stretches(text: bytes, length: int) -> tuple[np.ndarray, ...]:
 
 
 def _runs(text: Column, length: int) -> Column:
+    """The stretches of each text, equal ones as one row with all their places: periodic texts have very many."""
     @F.arrow_udf(f"array<{RUN}>")
     def of(batch: pa.Array) -> pa.Array:
         found = [stretches((t.as_py() or "").encode(), length) for t in batch]
-        columns = [np.concatenate([np.zeros(0, np.int64), *(f[k] for f in found)]) for k in range(4)]
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
-        rows = pa.StructArray.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["m", "s", "a", "b"])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(f[0]) for f in found)]), pa.int32()), rows)
+        owner = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+        least, whole, first, end = (np.concatenate([np.zeros(0, np.int64), *(f[k] for f in found)]) for k in range(4))
+        order = np.lexsort((whole, least, owner))
+        keys = np.stack([owner, least, whole])[:, order]
+        new = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))[:len(order)])
+        places = pa.ListArray.from_arrays(pa.array(np.append(new, len(order)), pa.int32()), pa.array(first[order], pa.int32()))
+        width = pa.array((end - first)[order][new], pa.int32())
+        rows = pa.StructArray.from_arrays([pa.array(keys[1, new]), pa.array(keys[2, new]), width, places], ["m", "s", "width", "at"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(keys[0, new], np.arange(len(found) + 1)), pa.int32()), rows)
 
     return of(text)
 
 
+def _window_hashes(piece: Column, length: int) -> Column:
+    @F.arrow_udf("array<long>")
+    def of(batch: pa.Array) -> pa.Array:
+        found = []
+        for raw in batch:
+            hashes = RollingHash(np.frombuffer(raw.as_py(), np.uint8))
+            found.append(hashes.parts(slice(0, len(hashes.sums) - length), slice(length, None)).view(np.int64))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return of(piece)
+
+
 class SuffixBlock:
     """Suffix order of a block of symbols, as far as ``length`` of them decide it; equal ones by place."""
 
@@ -140,9 +159,10 @@ def _settle(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         out = []
         for row, flags in zip(rows, repeated_starts([r["bytes"] for r in rows], length)):
             edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.astype(np.int8), [0]])))
-            out += [dict(text_hash=row["text_hash"], size=row["size"], a=row["a"] + int(a), b=row["a"] + int(b))
+            out += [dict(text_hash=row["text_hash"], size=row["size"], width=int(b - a), at=[row["a"] + int(a)])
                     for a, b in edges.reshape(-1, 2)] if row["open"] else []
-        return pa.RecordBatch.from_pylist(out, pa.schema([("text_hash", pa.int64()), ("size", pa.int32()), ("a", pa.int32()), ("b", pa.int32())]))
+        return pa.RecordBatch.from_pylist(out, pa.schema([("text_hash", pa.int64()), ("size", pa.int32()), ("width", pa.int32()),
+                                                          ("at", pa.list_(pa.int32()))]))
 
     held: list[dict] = []
     size = 0
@@ -157,31 +177,43 @@ def _settle(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield settled(held)
 
 
-def repeated_ranges(documents: DataFrame, length: int, text: str = "text") -> DataFrame:
-    """(``text_hash``, ``size``, ``a``, ``b``): windows of ``length`` bytes that start in [a, b) of a text occur elsewhere too."""
+def repeated_ranges(documents: DataFrame, length: int, text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """(``text_hash``, ``size``, ``width``, ``at``): the ``width`` windows from each place in ``at`` on occur elsewhere too.
+
+    Rows may repeat. Stretches of one k-mer that exceed ``block_bytes`` are not put into one suffix
+    array; their windows are matched by hash across tasks, with the same result.
+    """
     held = documents.select(F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("size"), F.col(text).alias("text"))
     key = ["text_hash", "size"]
     # Read twice below; cutting texts into stretches costs more than storing these few numbers each.
     runs = checkpoint(held.select(*key, F.inline(_runs(F.col("text"), length))))
-    shared = runs.groupBy("m").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    hits = checkpoint(runs.join(shared, "m").groupBy("m", "s", *key, "a", "b").agg(F.count("*").alias("n")))
-    alike = hits.groupBy("m", "s").agg(F.sum("n").alias("n"), F.min(F.struct(*key, "a", "b")).alias("first"))
-    mixed = hits.groupBy("m").agg((F.min("s") != F.max("s")).alias("mixed")).where("mixed")
-    sent = (alike.join(mixed, "m").select("m", "s", "first.*", (F.col("n") == 1).alias("open"))
-            .groupBy(*key).agg(F.collect_list(F.struct("m", "s", "a", "b", "open")).alias("parts")))
-    pieces = held.join(sent, key).select(*key, F.encode("text", "utf-8").alias("raw"), F.explode("parts").alias("p")).select(
-        *key, "p.m", "p.s", "p.a", "p.open", F.substring("raw", F.col("p.a") + 1, F.col("p.b") - F.col("p.a") + length - 1).alias("bytes"))
-    settled = (pieces.dropDuplicates(["m", "s"]).repartition("m").sortWithinPartitions("m")
+    shared = runs.groupBy("m").agg(F.sum(F.size("at")).alias("n")).where("n > 1").select("m")
+    # Stored straight after the join, with no grouping by m on top, so that a hot m can be split over tasks.
+    hits = checkpoint(runs.join(shared, "m"))
+    alike = checkpoint(hits.groupBy("m", "s").agg(
+        F.sum(F.size("at")).alias("n"), *(F.first(c).alias(c) for c in (*key, "width")), F.first(F.col("at")[0]).alias("a")))
+    mixed = (alike.groupBy("m").agg(F.count("*").alias("kinds"), F.sum(F.col("width") + length - 1).alias("bytes"))
+             .where("kinds > 1").select("m", (F.col("bytes") > block_bytes).alias("large")))
+    sent = (alike.join(mixed, "m").groupBy(*key)
+            .agg(F.collect_list(F.struct("m", "s", "a", "width", (F.col("n") == 1).alias("open"), "large")).alias("parts")))
+    pieces = checkpoint(
+        held.groupBy(*key).agg(F.first("text").alias("text")).join(sent, key)
+        .select(*key, F.encode("text", "utf-8").alias("raw"), F.explode("parts").alias("p"))
+        .select(*key, "p.m", "p.a", "p.open", "p.large", F.substring("raw", F.col("p.a") + 1, F.col("p.width") + length - 1).alias("bytes")))
+    settled = (pieces.where("not large").drop("large").repartition("m").sortWithinPartitions("m")
                .mapInArrow(lambda batches: _settle(batches, length), RANGE))
-    whole = hits.join(alike.where("n > 1").select("m", "s"), ["m", "s"]).select(*key, "a", "b")
-    return whole.unionByName(settled)
+    windows = pieces.where("large").select(*key, "m", "a", "open", F.posexplode(_window_hashes(F.col("bytes"), length)).alias("i", "w"))
+    twice = windows.groupBy("m", "w").agg(F.count("*").alias("n")).where("n > 1").select("m", "w")
+    matched = windows.where("open").join(twice, ["m", "w"]).select(*key, F.lit(1).alias("width"), F.array(F.col("a") + F.col("i")).alias("at"))
+    whole = hits.join(alike.where("n > 1").select("m", "s"), ["m", "s"]).select(*key, "width", "at")
+    return whole.unionByName(settled).unionByName(matched)
 
 
 def cut(raw: bytes, ranges: list[dict], length: int) -> tuple[int, int, str]:
     """Bytes and runs that the windows starting in ``ranges`` cover, and the SHA-256 of what is left."""
     removed = spans = done = 0
     left = hashlib.sha256()
-    for a, b in sorted((r["a"], r["b"] + length - 1) for r in ranges):
+    for a, b in sorted((a, a + r["width"] + length - 1) for r in ranges for a in r["at"]):
         if a > done or not spans:
             left.update(raw[done:a])
             spans += 1
@@ -192,7 +224,7 @@ def cut(raw: bytes, ranges: list[dict], length: int) -> tuple[int, int, str]:
     return removed, spans, left.hexdigest()
 
 
-def cut_repeats(documents: DataFrame, length: int) -> DataFrame:
+def cut_repeats(documents: DataFrame, length: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of each text without its repeated passages.
 
     Removed is every byte covered by ``length`` bytes that also start anywhere else, be it in the
@@ -200,8 +232,8 @@ def cut_repeats(documents: DataFrame, length: int) -> DataFrame:
     its row. Columns other than ``doc_id`` and ``text`` are not read.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ranges = (repeated_ranges(texts, length).distinct().groupBy("text_hash", "size")
-              .agg(F.collect_list(F.struct("a", "b")).alias("ranges")))
+    ranges = (repeated_ranges(texts, length, block_bytes=block_bytes).distinct().groupBy("text_hash", "size")
+              .agg(F.collect_list(F.struct("width", "at")).alias("ranges")))
     keyed = texts.select("doc_id", "text", F.xxhash64("text").alias("text_hash"), F.octet_length("text").alias("size"))
 
     @F.arrow_udf("struct<n_removed:long,n_spans:long,kept_sha256:string>")

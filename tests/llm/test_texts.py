@@ -20,16 +20,18 @@ def frame(spark, texts):
     return spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], SCHEMA)
 
 
-def test_cut_repeats_matches_brute_force(spark):
+@pytest.mark.parametrize("block_bytes", [repeats.BLOCK_BYTES, 0])
+def test_cut_repeats_matches_brute_force(spark, block_bytes):
     base = [made_up(120, i) for i in range(6)]
-    texts = [*base, base[0], base[1][50:400] + "x" + base[2][:300], "ha " * 200, "q" * 199, "q" * 200, "", None]
+    quoted = [made_up(9, 50 + i % 7) + base[5][:330] + made_up(30, 60 + i % 5) for i in range(20)]
+    texts = [*base, *quoted, base[0], base[1][50:400] + "x" + base[2][:300], "ha " * 200, "q" * 199, "q" * 200, "", None]
     raw = [(t or "").encode() for t in texts]
     seen = Counter(t[i:i + 200] for t in raw for i in range(len(t) - 199))
     want = []
     for t in raw:
         covered = {k for i in range(len(t) - 199) if seen[t[i:i + 200]] > 1 for k in range(i, i + 200)}
         want.append((len(covered), sum(k - 1 not in covered for k in covered)))
-    got = repeats.cut_repeats(frame(spark, texts), 200).orderBy("doc_id").collect()
+    got = repeats.cut_repeats(frame(spark, texts), 200, block_bytes).orderBy("doc_id").collect()
     assert [(r.n_removed, r.n_spans) for r in got] == want
 
 
