@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarerisk.operators.ranking import running_totals
+from rarerisk.operators.ranking import quantile_buckets, running_totals
 from rarerisk.schema import DEFAULT_THRESHOLD
 from rarerisk.session import checkpoint
 
@@ -29,8 +29,8 @@ BINNED_GRID = [-BINNED_EPS] + [i / (BINNED_N - 1) for i in range(1, BINNED_N - 1
 # Probabilities are clipped to [eps, 1 - eps] before the log loss.
 LOSS_EPS = 1e-7
 
-# Histogram resolution of the approximate ROC-AUC.
-APPROX_BINS = 16384
+# Ranges of equally many scores in the approximate ROC-AUC; its error is below one range's share.
+APPROX_RANGES = 256
 
 RUN = "run_id"
 
@@ -223,15 +223,14 @@ def log_loss(scores: DataFrame) -> DataFrame:
     return scores.groupBy(RUN).agg(F.count(F.lit(1)).alias("rows"), F.avg(loss).alias("log_loss"))
 
 
-def approx_roc_auc(scores: DataFrame, bins: int = APPROX_BINS) -> DataFrame:
-    """ROC-AUC from a fixed histogram of scores (``bins`` cells over [0, 1]);
-    pairs inside one cell count one half. The histogram is at most bins + 1 rows
-    per run, so the per-run window is bounded."""
+def approx_roc_auc(scores: DataFrame, ranges: int = APPROX_RANGES) -> DataFrame:
+    """ROC-AUC from counts in ``ranges`` ranges of equally many scores per run,
+    wherever the scores lie; pairs inside one range count one half. The counts
+    are at most ``ranges`` rows per run, so the per-run window is bounded."""
     from pyspark.sql import Window
 
     y = F.col("stroke")
-    cell = F.least(F.greatest(F.floor(F.col("probability") * bins), F.lit(0)), F.lit(bins))
-    hist = scores.withColumn("cell", cell).groupBy(RUN, "cell").agg(
+    hist = quantile_buckets(scores, [RUN], "probability", ranges).groupBy(RUN, F.col("_bucket").alias("cell")).agg(
         F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
     w = Window.partitionBy(RUN).orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     with_below = hist.withColumn("neg_before", F.coalesce(F.sum("neg").over(w), F.lit(0)))

@@ -6,8 +6,9 @@ order, so columns always bind by name. Missing-value tokens become null and
 numbers are cast lazily; a malformed number stops the job with the file and
 column named, without a separate checking pass.
 
-JSON is read line by line: a line holding an object or a list of objects gives
-rows; a line that is not JSON goes to a quarantine with its file name.
+JSON is read line by line, or a file at a time where documents span lines: an object
+or a list of objects gives rows; text that is not JSON, or holds something else than a
+number in a numeric field, goes to a quarantine with its file name.
 """
 
 from __future__ import annotations
@@ -97,24 +98,29 @@ def read_csv_records(spark: SparkSession, path: str, schema: T.StructType = LABE
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType = LABELLED_SCHEMA,
-                      suffix: str = ".json") -> tuple[DataFrame, DataFrame]:
+                      suffix: str = ".json", multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """(records, quarantine) from JSON files: each line an object or a list of
-    objects. Absent keys and JSON null are null; in a numeric field the text
+    objects, or with ``multi_line`` each file. Absent keys and JSON null are null; in a numeric field the text
     'N/A' (any case, trimmed) is null; unknown keys are ignored. Lines that do
-    not parse go to the quarantine as (file, line)."""
+    not parse, or hold another text in a numeric field, go to the quarantine as (file, line)."""
     files = list_files(spark, path, suffix)
-    lines = spark.read.text(files).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
+    lines = spark.read.text(files, wholetext=multi_line).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
     as_text = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
-    parsed = lines.withColumn("_rows", F.from_json("line", as_text))
+    numeric = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+
+    def number(row: Column, field: T.StructField) -> Column:
+        return trim_ws(row[field.name]).try_cast(field.dataType)
+
+    def is_bad(row: Column) -> Column:
+        bad = F.lit(False)
+        for field in numeric:
+            bad = bad | F.coalesce(number(row, field).isNull() & (F.lower(trim_ws(row[field.name])) != "n/a"), F.lit(False))
+        return bad
+
+    rows = F.from_json("line", as_text)
+    parsed = lines.withColumn("_rows", F.when(~F.exists(rows, is_bad), rows))
     blank = trim_ws(F.col("line")) == ""
     quarantine = parsed.where(F.col("_rows").isNull() & ~blank).select("file", "line")
-    rows = parsed.where(F.col("_rows").isNotNull()).select(F.explode("_rows").alias("r"))
-    cols = []
-    for field in schema.fields:
-        text = F.col("r")[field.name]
-        if isinstance(field.dataType, T.StringType):
-            cols.append(text.alias(field.name))
-            continue
-        t = trim_ws(text)
-        cols.append(F.when(F.lower(t) != "n/a", t.try_cast(field.dataType)).alias(field.name))
-    return rows.select(*cols), quarantine
+    record = F.col("r")
+    return parsed.select(F.explode("_rows").alias("r")).select(*[
+        (number(record, f) if f in numeric else record[f.name]).alias(f.name) for f in schema.fields]), quarantine

@@ -74,6 +74,14 @@ def test_auc_matches_brute_force_with_skewed_runs(spark):
         assert approx[run] == pytest.approx(want, abs=0.005)
 
 
+def test_estimate_holds_for_tiny_scores(spark):
+    rng = random.Random(8)
+    rows = [(1, i, rng.random() * 1e-6 * (1 + i % 2), i % 2) for i in range(3000)]
+    df = spark.createDataFrame(rows, "run_id long, id long, probability double, stroke int")
+    want = brute_auc([(p, y) for _, _, p, y in rows])
+    assert m.approx_roc_auc(df).first()["roc_auc_estimate"] == pytest.approx(want, abs=0.005)
+
+
 def test_running_totals_match_prefix_sums(spark):
     rng = random.Random(5)
     rows = [("a" if rng.random() < 0.8 else "b", rng.random(), rng.randint(1, 5)) for _ in range(3000)]
