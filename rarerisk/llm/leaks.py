@@ -1,8 +1,9 @@
 """Benchmark items in training texts, also with other numbers, names and units.
 
-Texts become templates, in which typed placeholders stand for numbers, units and names. Windows of
-template words are joined with those of the benchmark by hash; where most of an item is found, its
-slots must be filled consistently.
+Texts become templates, in which typed placeholders stand for numbers, units and names. Capitals
+do not always tell names, so a text is read in several ways. Windows of template words are joined
+with those of the benchmark by hash; where most of an item is found, its slots must be filled
+consistently.
 """
 
 from __future__ import annotations
@@ -41,19 +42,27 @@ class _Tokens(dict):
         return code
 
 
-def template(text: str | None, tokens: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Template words of ``text``, and the word in each of their slots (0 where there is none).
+def template(text: str | None, tokens: dict[str, int]) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
+    """Template words of ``text`` in two readings, and the code of each word; sentence marks are left out.
 
-    A capital makes a name only inside a sentence; sentence marks themselves are left out.
+    A capital inside a sentence makes a name if no more words there have one than have none. The
+    second reading has no names: it is the same for a text in capitals, in title case and in prose.
     """
     found = TOKEN.findall(text or "")
     codes = np.fromiter(map(tokens.__getitem__, found), np.uint64, len(found))
     kinds = codes & np.uint64(7)
-    starts = np.concatenate([[True], kinds[:-1] == STOP])[:len(codes)]
-    slot = (kinds == NUMBER) | (kinds == UNIT) | (kinds == NAME) & ~starts
-    words = np.where(slot, kinds, codes & ~np.uint64(7))
-    kept = kinds != STOP
-    return words[kept], np.where(slot, codes, np.uint64(0))[kept]
+    stops = kinds == STOP
+    kept = ~stops
+    capital = kinds == NAME
+    opening = capital & np.concatenate([[True], stops[:-1]])[:len(codes)]
+    inside = capital & ~opening
+    plain = np.where((kinds == NUMBER) | (kinds == UNIT), kinds, codes & ~np.uint64(7))
+    if inside.any():
+        sentence = np.cumsum(stops)
+        inside &= np.bincount(sentence, (kinds == WORD) * 1.0 - inside)[sentence] >= 0
+    if not inside.any():
+        return (plain[kept],) * 2, codes[kept]
+    return (np.where(inside, kinds, plain)[kept], plain[kept]), codes[kept]
 
 
 def windows(words: np.ndarray) -> np.ndarray:
@@ -66,12 +75,18 @@ def windows(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def window_hashes(text: Column) -> Column:
-    """Column with the window hashes of ``text``."""
+def window_hashes(text: Column, reading: int | None = None) -> Column:
+    """Column with the window hashes of ``text``: those of one reading in their order, or the distinct ones of all."""
+    def hashes(value: str | None, tokens: dict[str, int]) -> np.ndarray:
+        readings = template(value, tokens)[0]
+        if reading is not None:
+            return windows(readings[reading])
+        return np.unique(np.concatenate([windows(words) for words in {id(r): r for r in readings}.values()]))
+
     @F.arrow_udf("array<long>")
     def of(batch: pa.Array) -> pa.Array:
         tokens = _Tokens()
-        rows = [windows(template(t.as_py(), tokens)[0]).view(np.int64) for t in batch]
+        rows = [hashes(t.as_py(), tokens).view(np.int64) for t in batch]
         ends = np.cumsum([0, *map(len, rows)])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *rows])))
 
@@ -84,18 +99,20 @@ def slot_agreement(text: str, item: str) -> float:
     The item is laid along the text where most of its windows fit. 1 if no slot lies there.
     """
     tokens = _Tokens()
-    (words, values), (item_words, item_values) = template(text, tokens), template(item, tokens)
-    places = defaultdict(list)
-    for i, window in enumerate(windows(item_words).tolist()):
-        places[window].append(i)
-    shifts = Counter(at - i for at, window in enumerate(windows(words).tolist()) for i in places.get(window, ()))
-    if not shifts:
+    (readings, codes), (item_readings, item_codes) = template(text, tokens), template(item, tokens)
+    places = defaultdict(set)
+    for words in item_readings:
+        for i, window in enumerate(windows(words).tolist()):
+            places[window].add(i)
+    fits = {(at, i) for words in readings for at, window in enumerate(windows(words).tolist()) for i in places.get(window, ())}
+    if not fits:
         return 0.0
-    shift = shifts.most_common(1)[0][0]
+    shift = Counter(at - i for at, i in sorted(fits)).most_common(1)[0][0]
     fills: defaultdict[int, Counter] = defaultdict(Counter)
-    for i in range(max(0, -shift), min(len(item_words), len(words) - shift)):
-        if item_values[i] and item_words[i] == words[i + shift]:
-            fills[int(item_values[i])][int(values[i + shift])] += 1
+    for i in range(max(0, -shift), min(len(item_codes), len(codes) - shift)):
+        word, filled_by = int(item_codes[i]), int(codes[i + shift])
+        if item_readings[0][i] == word & 7 == filled_by & 7:
+            fills[word][filled_by] += 1
     filled = sum(c.total() for c in fills.values())
     return sum(max(c.values()) for c in fills.values()) / filled if filled else 1.0
 
@@ -104,17 +121,19 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     """(``doc_id``, ``text_hash``, ``item_id``, ``share``, ``agreement``) of every benchmark item in a document.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; other columns are
-    not read. An item is found if at least ``least_share`` of its distinct windows are in the document
-    and as large a share of its slots is filled consistently. Null texts, and items of fewer than five
+    not read. An item is found if at least ``least_share`` of its distinct windows are in the document,
+    with names as slots or as they stand, and as large a share of its slots is filled consistently. Null texts, and items of fewer than five
     words, match nothing. Rows repeated in full are reported once; null ids are reported as null.
     """
-    hashed = F.array_distinct(window_hashes(F.col("text")))
-    items = benchmark.select("item_id", F.col("text").alias("item"), hashed.alias("windows")).distinct()
-    item_windows = small_if_counted(items.select(F.struct("item_id", F.xxhash64("item").alias("hash"), F.size("windows").alias("size")).alias("of"),
-                                                 F.explode("windows").alias("window")))
+    items = benchmark.select("item_id", F.col("text").alias("item")).distinct()
+    read = items.select("item_id", "item", window_hashes(F.col("item"), 0).alias("named"), window_hashes(F.col("item"), 1).alias("plain"))
+    of = F.struct("item_id", F.xxhash64("item").alias("hash"), F.size(F.array_distinct("named")).alias("size"))
+    item_windows = small_if_counted(
+        read.select(of.alias("of"), F.explode(F.array_distinct(F.arrays_zip("named", "plain"))).alias("either"))
+        .select("of", F.col("either.named").alias("part"), F.explode(F.array_distinct(F.array("either.named", "either.plain"))).alias("window")))
     held = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    likely = (held.select("doc_id", "text_hash", F.explode(hashed).alias("window")).join(item_windows, "window")
-              .groupBy("doc_id", "text_hash", "of").agg(F.count_distinct("window").alias("found"))
+    likely = (held.select("doc_id", "text_hash", F.explode(window_hashes(F.col("text"))).alias("window")).join(item_windows, "window")
+              .groupBy("doc_id", "text_hash", "of").agg(F.count_distinct("part").alias("found"))
               .where(F.col("found") >= least_share * F.col("of.size"))
               .select(F.col("doc_id").alias("likely_id"), F.col("text_hash").alias("likely_hash"), "of.item_id",
                       F.col("of.hash").alias("item_hash"), (F.col("found") / F.col("of.size")).alias("share")))

@@ -76,6 +76,15 @@ def test_leaks_with_other_values_are_found(spark):
     assert leaks.without_leaks(frame(spark, texts), benchmark).count() == 3
 
 
+def test_leaks_in_capitals_are_found(spark):
+    item = "The river rose by 5 feet while Tom and Ann slept in a small house near the old mill. Nobody woke."
+    heading = "Water Levels And Other News From The River "
+    texts = [item.upper(), item.title(), f"{heading}\n{item.upper()} {made_up(40, 1).upper()}", made_up(60, 2).upper(), made_up(60, 3).title()]
+    benchmark = spark.createDataFrame([(1, item), (2, item.upper()), (3, made_up(20, 4).title())], "item_id long, text string")
+    found = leaks.find_leaks(frame(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(d, i) for d in range(3) for i in (1, 2)]
+
+
 def test_secrets_are_tagged_and_masked(spark):
     # Made-up credentials.
     made = ["".join(random.Random(i).choices("0123456789abcdef", k=32)) for i in range(200)]
