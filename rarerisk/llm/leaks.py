@@ -21,7 +21,8 @@ from rarerisk.llm.joins import small_if_counted
 
 WINDOW = 5
 LEAST_SHARE = 0.8
-TOKEN = re.compile(r"\w+|[.!?\n]")
+NUMERAL = re.compile(r"\d+(?:[.,\u00a0\u202f]\d+)*(?!\w)")
+TOKEN = re.compile(NUMERAL.pattern + r"|\w+|[.!?\n]")
 UNITS = frozenset(("mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons ounce ounces pound pounds ml l liter liters "
                    "gallon gallons second seconds minute minutes hour hours day days week weeks month months year years percent "
                    "cent cents dollar dollars euro euros degree degrees").split())
@@ -36,17 +37,18 @@ class _Tokens(dict):
 
     def __missing__(self, token: str) -> int:
         lower = token.lower()
-        kind = (STOP if token in ".!?\n" else NUMBER if token.isdigit() or lower in NUMBERS else UNIT if lower in UNITS
+        kind = (STOP if token in ".!?\n" else NUMBER if NUMERAL.fullmatch(token) or lower in NUMBERS else UNIT if lower in UNITS
                 else NAME if token[0].isupper() else WORD)
         self[token] = code = xxhash.xxh64_intdigest(lower) & ~7 | kind
         return code
 
 
 def template(text: str | None, tokens: dict[str, int]) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
-    """Template words of ``text`` in two readings, and the code of each word; sentence marks are left out.
+    """Template words of ``text`` in three readings, and the code of each word; sentence marks are left out.
 
-    A capital inside a sentence makes a name if no more words there have one than have none. The
-    second reading has no names: it is the same for a text in capitals, in title case and in prose.
+    A capital inside a sentence makes a name if no more words there have one than have none. In the
+    first reading such names are also names where they open a sentence, in the second they are not,
+    and the third has no names: it is the same for a text in capitals, in title case and in prose.
     """
     found = TOKEN.findall(text or "")
     codes = np.fromiter(map(tokens.__getitem__, found), np.uint64, len(found))
@@ -61,8 +63,9 @@ def template(text: str | None, tokens: dict[str, int]) -> tuple[tuple[np.ndarray
         sentence = np.cumsum(stops)
         inside &= np.bincount(sentence, (kinds == WORD) * 1.0 - inside)[sentence] >= 0
     if not inside.any():
-        return (plain[kept],) * 2, codes[kept]
-    return (np.where(inside, kinds, plain)[kept], plain[kept]), codes[kept]
+        return (plain[kept],) * 3, codes[kept]
+    names = inside | opening & np.isin(codes, codes[inside])
+    return (np.where(names, kinds, plain)[kept], np.where(inside, kinds, plain)[kept], plain[kept]), codes[kept]
 
 
 def windows(words: np.ndarray) -> np.ndarray:
@@ -126,7 +129,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_share: float =
     words, match nothing. Rows repeated in full are reported once; null ids are reported as null.
     """
     items = benchmark.select("item_id", F.col("text").alias("item")).distinct()
-    read = items.select("item_id", "item", window_hashes(F.col("item"), 0).alias("named"), window_hashes(F.col("item"), 1).alias("plain"))
+    read = items.select("item_id", "item", window_hashes(F.col("item"), 0).alias("named"), window_hashes(F.col("item"), 2).alias("plain"))
     of = F.struct("item_id", F.xxhash64("item").alias("hash"), F.size(F.array_distinct("named")).alias("size"))
     item_windows = small_if_counted(
         read.select(of.alias("of"), F.explode(F.array_distinct(F.arrays_zip("named", "plain"))).alias("either"))

@@ -85,6 +85,16 @@ def test_leaks_in_capitals_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(d, i) for d in range(3) for i in (1, 2)]
 
 
+def test_leaks_with_names_that_open_sentences_are_found(spark):
+    item = "Tom has 5 apples. Tom gives 3 to Ann. How many apples does Tom have?"
+    price = "A farm sells 950 eggs at 3 dollars each. What does the farm earn in a year?"
+    texts = [item.replace("Tom", "Bob"), f"{made_up(30, 1)}. So How And Why?\n{item.replace('Tom', 'Eve').replace('5', '1,250.5')}",
+             price.replace("950", "1,200").replace("3", "3.5"), "Rain has many names. Snow gives none to Ann. How many drops does it have?"]
+    benchmark = spark.createDataFrame([(1, item), (2, price)], "item_id long, text string")
+    found = leaks.find_leaks(frame(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 2)]
+
+
 def test_secrets_are_tagged_and_masked(spark):
     # Made-up credentials.
     made = ["".join(random.Random(i).choices("0123456789abcdef", k=32)) for i in range(200)]
