@@ -158,13 +158,13 @@ class _Reader(DataSourceReader):
                            + [("payload_bytes", pa.int64()), ("payload", pa.binary())])
         rows, held = [], 0
         with store.open_input_file(partition.path) as file:
-            for headers, block in _Records(file)(lambda h: self.payloads and h.get("warc-type") == "response" and self._fits(h)):
+            for headers, block in _Records(file)(lambda h: self.payloads and h.get("warc-type") != "revisit" and self._fits(h)):
                 if self._fits(headers):
                     row = self._fields(headers)
                     if block is not None:
                         row["payload"] = self._payload(headers, block)
                         row["payload_bytes"] = len(row["payload"])
-                        if row["payload_digest"] not in (None, digest(row["payload"])):
+                        if ":" not in (row["payload_digest"] or ":") and row["payload_digest"] != digest(row["payload"]):
                             raise ValueError(f"{partition.path}: the payload of {row['record_id']} does not match its digest")
                     rows.append(row)
                     held += len(block or b"") + 500
@@ -176,6 +176,7 @@ class _Reader(DataSourceReader):
 
     def _fields(self, headers: dict[str, str]) -> dict:
         row = {field: headers.get(name.lower()) for field, name in FIELDS.items()}
+        # A digest by another method than SHA-1 keeps its prefix, and is not checked.
         row["payload_digest"] = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
         row["payload_bytes"] = int(row["payload_bytes"]) if row["payload_bytes"] else None
         return row

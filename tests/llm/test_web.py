@@ -38,3 +38,16 @@ def test_archive_round_trip(spark, scratch):
     with open(os.path.join(scratch, "plain", "all.warc"), "wb") as file:
         file.write(plain)
     assert spark.read.format("warc").load(os.path.join(scratch, "plain")).count() == 4
+
+
+def test_records_of_other_types_keep_their_payload(spark, scratch):
+    warc.register(spark)
+    # Made-up records as other programs write them.
+    texts = {"conversion": "Plain text é".encode(), "resource": b"<p>\r\n\r\nfile</p>", "revisit": b""}
+    with open(os.path.join(scratch, "other.warc"), "wb") as file:
+        for kind, body in texts.items():
+            file.write(f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{kind}>\r\nContent-Type: text/plain\r\n"
+                       f"Content-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n")
+    read = spark.read.format("warc").load(scratch)
+    assert {r.record_type: r.payload for r in read.collect()} == texts | {"revisit": None}
+    assert [r.payload_bytes for r in read.where("record_type = 'conversion'").collect()] == [13]
