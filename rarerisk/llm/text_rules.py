@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rarerisk.llm.joins import small_if_counted
 from rarerisk.session import checkpoint
 
 BLANKS = " \t\n\x0b\f\r"
@@ -18,6 +19,8 @@ CHARACTER_CLASSES = ("lower", "upper", "digit", "mark", "symbol", "other")
 MIN_WORDS = 50
 FEW_REPEATS = 16
 MAX_REPEATED_PERCENT = 50
+# Distance times the root of the number of characters that a text drawn from the very profile hardly exceeds.
+CHANCE = 3.0
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -111,19 +114,22 @@ def divergence(counts: Column, reference: Column) -> Column:
     return F.when(total > 0, F.sqrt(F.greatest(summed, F.lit(0.0)))).otherwise(0.0)
 
 
-def judge_texts(documents: DataFrame, text: str = "text", lang: str = "lang", max_character_distance: float = 0.25,
+def judge_texts(documents: DataFrame, text: str = "text", lang: str = "lang", character_spreads: float = 6.0,
                 max_word_distance: float = 0.45, min_words: int = MIN_WORDS) -> DataFrame:
     """``documents`` without their text, with the counts of ``measure``, ``base_failed``, two distances and ``kept``.
 
     A text fails the base rules if it has under ``min_words`` words or more than half of them lie
-    in repeated three-word windows. Of the others, the histogram of character classes and that of
-    common words are held against the mean distribution of the language's texts that pass the base
-    rules; a text is kept if neither distance is above its limit. Rows without a language
-    form a group of their own. Null texts count as empty. Repeated rows are kept; columns that
+    in repeated three-word windows. Of the others, the histogram of character classes is held against
+    the median distribution of the language's texts that pass the base rules, and that of common words
+    against their mean one; a text is kept if neither distance is above its limit. The limit for
+    characters lies ``character_spreads`` times the distance between the quartiles above the upper
+    quartile of the language's texts. As the distance of short texts varies more, by the root of their
+    length, the same limit is also taken of the distance times that root, and the wider one holds.
+    Rows without a language form a group of their own. Null texts count as empty. Repeated rows are kept; columns that
     have one of the new names are replaced.
     """
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "characters", "commons")
-    taken = {*names, "measured", "profile_of", "base_failed", "character_distance", "word_distance", "kept"}
+    taken = {*names, "measured", "profile_of", "characters_profile", "commons_profile", "limit", "root_limit", "base_failed", "character_distance", "word_distance", "kept"}
     carried = [c for c in documents.columns if c not in taken and c != text]
     measured = documents.select(*carried, F.coalesce(F.col(lang), F.lit("")).alias("profile_of"),
                                 measure(F.coalesce(F.col(text), F.lit(""))).alias("measured"))
@@ -131,17 +137,28 @@ def judge_texts(documents: DataFrame, text: str = "text", lang: str = "lang", ma
         100 * F.col("measured.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("measured.n_words"))
     measured = checkpoint(measured.withColumn("base_failed", failed))
 
-    def mean_share(name: str, size: int) -> Column:
+    def usual_share(name: str, size: int, usual: Callable[[Column], Column]) -> Column:
         column = F.col(f"measured.{name}")
         total = F.aggregate(column, F.lit(0.0), lambda a, x: a + x)
-        return F.array(*(F.avg(column[i] / F.when(total > 0, total)) for i in range(size))).alias(f"{name}_profile")
+        shares = F.array(*(usual(column[i] / F.when(total > 0, total)) for i in range(size)))
+        summed = F.aggregate(shares, F.lit(0.0), lambda a, x: a + x)
+        return F.transform(shares, lambda x: x / F.when(summed > 0, summed).otherwise(1.0)).alias(f"{name}_profile")
+
+    def upper_limit(value: Column) -> Column:
+        return let(F.percentile_approx(value, [0.25, 0.75]), lambda q: q[1] + character_spreads * (q[1] - q[0]))
 
     profiles = (measured.where(~F.col("base_failed")).groupBy("profile_of")
-                .agg(mean_share("characters", len(CHARACTER_CLASSES)), mean_share("commons", len(COMMON_WORDS) + 1)))
-    compared = (measured.join(profiles, "profile_of", "left")
+                .agg(usual_share("characters", len(CHARACTER_CLASSES), lambda x: F.percentile_approx(x, 0.5)),
+                     usual_share("commons", len(COMMON_WORDS) + 1, F.avg)))
+    compared = (measured.join(small_if_counted(profiles), "profile_of", "left")
                 .withColumn("character_distance", divergence(F.col("measured.characters"), F.col("characters_profile")))
                 .withColumn("word_distance", divergence(F.col("measured.commons"), F.col("commons_profile"))))
-    kept = (~F.col("base_failed") & (F.col("character_distance") <= max_character_distance)
+    root = F.sqrt(F.greatest(F.col("measured.word_chars"), F.lit(1)))
+    limits = (compared.where(~F.col("base_failed")).groupBy("profile_of")
+              .agg(upper_limit(F.col("character_distance")).alias("limit"),
+                   F.greatest(upper_limit(F.col("character_distance") * root), F.lit(CHANCE)).alias("root_limit")))
+    compared = compared.join(small_if_counted(limits), "profile_of", "left")
+    kept = (~F.col("base_failed") & (F.col("character_distance") <= F.greatest("limit", F.col("root_limit") / root))
             & (F.col("word_distance") <= max_word_distance))
     return compared.select(*carried, *(F.col(f"measured.{n}").alias(n) for n in names[:5]), "base_failed",
                            "character_distance", "word_distance", F.coalesce(kept, F.lit(False)).alias("kept"))

@@ -127,3 +127,10 @@ def test_text_rules_on_odd_texts(spark):
     assert counts == [(0, 0, 0, 0, True), (0, 0, 0, 0, True), (6, 0, 0, 6, True), (3, 2, 1, 0, True),
                       (120, 0, 0, 120, True), (80, 0, 0, 0, False)]
     assert got[5].kept
+
+
+def test_words_between_bars_are_not_kept(spark):
+    good = [made_up(55 + 20 * i, i).capitalize() + "." for i in range(30)]
+    tables = [" | ".join(" ".join(made_up(90 + 30 * i, 100 + i).split()[k:k + 3]) for k in range(0, 90 + 30 * i, 3)) for i in range(4)]
+    got = text_rules.judge_texts(frame(spark, good + tables)).collect()
+    assert sorted(r.doc_id for r in got if r.kept) == list(range(30))
