@@ -132,13 +132,18 @@ class TrieJoin:
 
 def _link_groups(batches: Iterator[pa.RecordBatch], budget: int, shared_bits: int) -> Iterator[pa.RecordBatch]:
     """Links within each group of rows (``block``, ``rest``, ``fingerprint``), sorted by the first two."""
-    def joined(rows: pa.Table) -> pa.RecordBatch:
+    def joined(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Blocks are numbered in the ``shared_bits`` upper bits, so at most as many as these can count go in one trie."""
         block, rest, prints = (rows[c].to_numpy() for c in ("block", "rest", "fingerprint"))
-        group = np.cumsum(np.diff(block, prepend=block[0]) != 0).astype(np.uint64)
-        values = group << np.uint64(BITS - shared_bits) | rest.astype(np.uint64)
-        labels = TrieJoin(values, budget).run(shared_bits)
-        linked = labels != np.arange(len(labels))
-        return pa.RecordBatch.from_arrays([pa.array(prints[linked]), pa.array(prints[labels[linked]])], ["a", "b"])
+        number = np.cumsum(np.diff(block, prepend=block[0]) != 0)
+        cuts = np.searchsorted(number, np.arange(0, number[-1] + 1, 1 << shared_bits))
+        for low, high in zip(cuts, np.append(cuts[1:], len(number))):
+            group = (number[low:high] - number[low]).astype(np.uint64)
+            values = group << np.uint64(BITS - shared_bits) | rest[low:high].astype(np.uint64)
+            labels = TrieJoin(values, budget).run(shared_bits)
+            linked = labels != np.arange(len(labels))
+            part = prints[low:high]
+            yield pa.RecordBatch.from_arrays([pa.array(part[linked]), pa.array(part[labels[linked]])], ["a", "b"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -148,10 +153,10 @@ def _link_groups(batches: Iterator[pa.RecordBatch], budget: int, shared_bits: in
             block = rows["block"].to_numpy()
             last = int(np.searchsorted(block, block[-1]))
             if last:
-                yield joined(rows[:last])
+                yield from joined(rows[:last])
             held = rows[last:].to_batches()
     if sum(map(len, held)):
-        yield joined(pa.Table.from_batches(held))
+        yield from joined(pa.Table.from_batches(held))
 
 
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rarerisk.llm import leaks, quality, repeats, secrets, simhash, text_rules
@@ -58,6 +59,15 @@ def test_near_links_match_all_pairs(spark, monkeypatch, group_rows):
     assert {v: got.get(v, v) for v in values} == root
 
 
+def test_near_links_with_more_blocks_than_a_trie_counts():
+    near = sorted(0b1011 << 40 ^ 1 << k for k in range(12))
+    blocks = [*range(70_000), *[70_000] * len(near)]
+    rest = [pow(3, i, 1 << 48) for i in range(70_000)] + near
+    rows = pa.RecordBatch.from_pydict({"block": blocks, "rest": rest, "fingerprint": list(range(len(rest)))})
+    links = [pair for part in simhash._link_groups(iter([rows]), 3, 16) for pair in zip(*part.to_pydict().values())]
+    assert sorted(links) == [(70_000 + i, 70_000) for i in range(1, len(near))]
+
+
 def test_one_of_each_group_stays(spark):
     a, b = made_up(300, 1), made_up(300, 2)
     df = frame(spark, [a, b, a, None, "", b]).union(frame(spark, [a]))
