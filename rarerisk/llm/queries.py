@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarerisk.llm import leaks, pieces, quality, repeats, secrets, simhash, text_rules, url_rules, warc
+from rarerisk.llm import (leaks, lexical, packing, periodic, pieces, quality, repeats, secrets, simhash, text_rules, url_rules,
+                          warc)
+from rarerisk.llm.byte_tokens import read_tokenizer
 from rarerisk.llm.token_counts import count_tokens
 from rarerisk.llm.vocabulary import read_model
 from rarerisk.session import new_work_path, read_table
 
 CONTEXT_TOKENS = 4096
+SEQUENCE_TOKENS = 2048
+END_ID = 0
 MIN_QUALITY = 0.3
 REPEATED_BYTES = 200
 URL_RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -103,3 +107,31 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur elsewhere too."""
     return repeats.cut_repeats(read_table(spark, folder, "documents"), REPEATED_BYTES)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's tokens go in training sequences of 2,048 tokens, with as few sequences as it can."""
+    documents = read_table(spark, folder, "documents")
+    pieces_of_text = packing.token_pieces(F.col("text"), read_tokenizer(), SEQUENCE_TOKENS, END_ID)
+    pieces_ = documents.select("doc_id", F.inline(pieces_of_text))
+    return packing.pack(pieces_.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), SEQUENCE_TOKENS)
+
+
+def periodic_words(documents: DataFrame) -> DataFrame:
+    """Per document, how many stretches of words repeat periodically, the longest one, and digests of all of
+    them and of the text without the repetitions."""
+    found = documents.select("doc_id", periodic.word_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # The longest run first, then the earliest, then the shortest period.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r.length, -r.start, -r.period)))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period)), "\n")
+    lines = F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise("")
+    length, start, period = best["length"], -best["col2"], -best["col3"]
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    return lexical.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 10)
