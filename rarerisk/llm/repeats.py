@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarerisk.session import checkpoint
+from rarerisk.session import new_work_path
 
 KMER = 40
 BLOCK_BYTES = 2_000_000
@@ -177,6 +177,13 @@ def _settle(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield settled(held)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again; compressed columns take far less room than a checkpoint."""
+    path = new_work_path(df.sparkSession, "repeats")
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def repeated_ranges(documents: DataFrame, length: int, text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """(``text_hash``, ``size``, ``width``, ``at``): the ``width`` windows from each place in ``at`` on occur elsewhere too.
 
@@ -186,17 +193,17 @@ def repeated_ranges(documents: DataFrame, length: int, text: str = "text", block
     held = documents.select(F.xxhash64(text).alias("text_hash"), F.octet_length(text).alias("size"), F.col(text).alias("text"))
     key = ["text_hash", "size"]
     # Read twice below; cutting texts into stretches costs more than storing these few numbers each.
-    runs = checkpoint(held.select(*key, F.inline(_runs(F.col("text"), length))))
+    runs = _stored(held.select(*key, F.inline(_runs(F.col("text"), length))))
     shared = runs.groupBy("m").agg(F.sum(F.size("at")).alias("n")).where("n > 1").select("m")
     # Stored straight after the join, with no grouping by m on top, so that a hot m can be split over tasks.
-    hits = checkpoint(runs.join(shared, "m"))
-    alike = checkpoint(hits.groupBy("m", "s").agg(
+    hits = _stored(runs.join(shared, "m"))
+    alike = _stored(hits.groupBy("m", "s").agg(
         F.sum(F.size("at")).alias("n"), *(F.first(c).alias(c) for c in (*key, "width")), F.first(F.col("at")[0]).alias("a")))
     mixed = (alike.groupBy("m").agg(F.count("*").alias("kinds"), F.sum(F.col("width") + length - 1).alias("bytes"))
              .where("kinds > 1").select("m", (F.col("bytes") > block_bytes).alias("large")))
     sent = (alike.join(mixed, "m").groupBy(*key)
             .agg(F.collect_list(F.struct("m", "s", "a", "width", (F.col("n") == 1).alias("open"), "large")).alias("parts")))
-    pieces = checkpoint(
+    pieces = _stored(
         held.groupBy(*key).agg(F.first("text").alias("text")).join(sent, key)
         .select(*key, F.encode("text", "utf-8").alias("raw"), F.explode("parts").alias("p"))
         .select(*key, "p.m", "p.a", "p.open", "p.large", F.substring("raw", F.col("p.a") + 1, F.col("p.width") + length - 1).alias("bytes")))
