@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rarerisk.functions.text import SIGNED_NUMBER, trim_ws
+from rarerisk.functions.text import SIGNED_NUMBER, finite, full_number, trim_ws
 from rarerisk.schema import LABELLED_SCHEMA, MISSING_TOKENS
 
 
@@ -109,7 +109,13 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType = LAB
     numeric = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]
 
     def number(row: Column, field: T.StructField) -> Column:
-        return trim_ws(row[field.name]).try_cast(field.dataType)
+        text = trim_ws(row[field.name])
+        value = finite(full_number(text))
+        if isinstance(field.dataType, T.DoubleType):
+            return value
+        # 1.0 is a whole number too; long digits keep all their places.
+        whole = F.when(value == F.floor(value), value.try_cast(field.dataType))
+        return F.when(value.isNotNull(), F.coalesce(text.try_cast(field.dataType), whole))
 
     def is_bad(row: Column) -> Column:
         bad = F.lit(False)

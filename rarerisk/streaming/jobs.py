@@ -98,9 +98,10 @@ def final_watermark(query) -> str | None:
     return None
 
 
-def read_appended(spark: SparkSession, out: str) -> DataFrame:
-    """All rows written by a batch sink (without the batch id)."""
-    return _one_attempt(spark, out).drop("batch_id")
+def read_appended(spark: SparkSession, out: str, with_batch: bool = False) -> DataFrame:
+    """All rows written by a batch sink, ``with_batch`` with the id of the batch that wrote them."""
+    rows = _one_attempt(spark, out)
+    return rows if with_batch else rows.drop("batch_id")
 
 
 def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
@@ -202,17 +203,23 @@ def run_score_submissions(spark: SparkSession, folder: str, out: str, bundle: Bu
     return read_appended(spark, f"{out}/results")
 
 
-def run_score_requests(spark: SparkSession, folder: str, out: str, bundle: Bundle) -> DataFrame:
+def request_writer(out: str) -> Callable[[DataFrame, int], None]:
+    """Stores the answers of a batch under ``out/responses`` and its rejects, with reasons, under ``out/rejects``."""
+    return split_sink({
+        f"{out}/responses": lambda b: b.select("request_id", "status", "label", "probability"),
+        f"{out}/rejects": lambda b: b.where(F.col("status") != 200).select("request_id", "status", "reason"),
+    })
+
+
+def run_score_requests(spark: SparkSession, folder: str, out: str, bundle: Bundle, files_per_trigger: int = 64,
+                       writer: Callable[[DataFrame, int], None] | None = None) -> DataFrame:
+    """Answer the requests in ``folder`` that no earlier run with the same ``out`` has answered; returns all answers."""
     from rarerisk.operators import requests as rq
     from rarerisk.sources.payloads import with_records
 
     use_rocksdb_state(spark)
-    stream = table_stream(spark, folder, "predict_requests").dropDuplicates(["request_id"])
+    stream = table_stream(spark, folder, "predict_requests", files_per_trigger).dropDuplicates(["request_id"])
     answered = rq.first_record_answers(rq.with_status(with_records(stream)), bundle.scaler, bundle.layers,
                                        bundle.threshold)
-    writer = split_sink({
-        f"{out}/responses": lambda b: b.select("request_id", "status", "label", "probability"),
-        f"{out}/rejects": lambda b: b.where(F.col("status") != 200).select("request_id", "status", "reason"),
-    })
-    run_to_end(answered, writer, f"{out}/checkpoint")
+    run_to_end(answered, writer or request_writer(out), f"{out}/checkpoint")
     return read_appended(spark, f"{out}/responses")
