@@ -138,3 +138,34 @@ def test_merged_summaries_train_as_well(spark):
     result = fit_mlp(df, df.limit(200), 2, MLPConfig(hidden=(4,), dropout=(0.0,), epochs=3, learning_rate=0.05, batch_size=8, partitions=40))
     assert result.history[-1]["loss"] < result.history[0]["loss"]
     assert result.history[-1]["val_auc"] > 0.9
+
+
+def test_weights_scale_each_rows_gradient():
+    cfg = MLPConfig(hidden=(5,), dropout=(0.0,))
+    rng = np.random.default_rng(0)
+    x, y = rng.normal(size=(4, 3)), np.array([0.0, 1.0, 1.0, 0.0])
+
+    def gradient(x, y, weight):
+        params = unflatten(glorot_params(3, cfg), 3, cfg)
+        m, v = ([np.zeros_like(a) for wb in params for a in wb] for _ in range(2))
+        _train_step(params, m, v, 0, x, y, cfg, rng, weight)
+        return len(y) * np.concatenate([a.reshape(-1) for a in m])
+
+    weighted = gradient(x, y, np.array([1.0, 3.0, 1.0, 1.0]))
+    assert weighted == pytest.approx(gradient(np.vstack([x, x[[1, 1]]]), np.append(y, [1.0, 1.0]), 1.0))
+
+
+def test_same_model_however_rows_are_stored(spark):
+    rng = np.random.default_rng(5)
+    rows = [(int(a > 0), [float(a), float(b)]) for a, b in rng.normal(size=(300, 2)).round(3)]
+    df = spark.createDataFrame(rows + rows[:40] + [rows[0]] * 2500, "stroke int, features array<double>")
+    cfg = MLPConfig(hidden=(4,), epochs=2)
+    one, other = (fit_mlp(df.repartition(n), df.limit(0), 2, cfg) for n in (2, 7))
+    assert all(np.array_equal(a.weights, b.weights) for a, b in zip(one.layers, other.layers))
+
+
+def test_stops_at_epoch_16_if_validation_never_improves(spark):
+    """With one class the validation AUC stays at its first value, so fifteen more epochs are waited for."""
+    df = spark.createDataFrame([(i % 2, [float(i % 2), 1.0]) for i in range(60)], "stroke int, features array<double>")
+    result = fit_mlp(df, df.where("stroke = 1"), 2, MLPConfig(hidden=(2,), partitions=1))
+    assert (result.best_epoch, result.stop_epoch, len(result.history)) == (1, 16, 16)
