@@ -79,6 +79,7 @@ def feature_array(names: list[str], record: Column, bmi: Column, minimums: dict[
 
     Indicator c_L is 1 when field c equals L exactly and, if ``minimums`` is
     given, L is not the request's smallest value of c (the service's encoding).
+    A feature that requests never hold is 0.
     """
     num = {f: F.col(c) for f, c in NUMBER_COLUMNS.items()}
     num["bmi"] = bmi
@@ -88,7 +89,7 @@ def feature_array(names: list[str], record: Column, bmi: Column, minimums: dict[
     for n in names:
         parts = split_feature_name(n)
         if parts is None:
-            elems.append(num[n])
+            elems.append(num.get(n, F.lit(0.0)))
             continue
         c, level = parts
         hit = record[c] == F.lit(level)

@@ -1,6 +1,8 @@
 """Request bodies: formats, rejects and per-request preparation."""
 
 
+from pyspark.sql import functions as F
+
 from rarerisk.operators import requests as rq
 from rarerisk.sources.payloads import explode_records, parse_body, with_records
 
@@ -79,3 +81,15 @@ def test_exploded_records_keep_order(spark):
     df = spark.createDataFrame([(1, "text/csv", body)], "request_id long, content_type string, body string")
     recs = explode_records(with_records(df), ["request_id"]).orderBy("row_no").collect()
     assert [r["id"] for r in recs] == [str(i) for i in range(5)]
+
+
+def test_a_deeply_nested_body_is_a_bad_one(spark):
+    got = statuses(spark, [(1, "application/json", "[" * 100_000), (2, "application/json", '{"id": ' * 50_000)])
+    assert got[1] == got[2] == (400, "bad body")
+
+
+def test_unknown_features_are_zero(spark):
+    df = spark.createDataFrame([(1, "application/json", OBJ)], "request_id long, content_type string, body string")
+    numbered = rq.with_numbers(with_records(df), F.col("records")[0])
+    row = numbered.select(rq.feature_array(["age", "height"], F.col("records")[0], F.lit(1.0), None).alias("x")).first()
+    assert row.x == [72.0, 0.0]
