@@ -1,9 +1,9 @@
 """Running totals and positions in a total order without a single-task window.
 
 A window ordered over a whole table (or over a key holding a third of it) runs
-in one task. Instead the order is cut into ranges: totals per range are small,
-their prefix sums are a small window, and the fine running sums are windows
-inside each range, spread over many tasks.
+in one task. Instead the order is cut into ranges of about half a million rows: totals
+per range are small, their prefix sums are a small window, and the fine running sums are
+windows inside each range. More rows give more ranges, not longer ones.
 
 Identical rows are collapsed to (key, count) first, so a hot key is one row;
 ``expand_copies`` turns counts back into rows in bounded-size pieces.
@@ -14,9 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rarerisk.session import checkpoint
+
 # Above this many copies a collapsed row is re-expanded in chunks that are
 # shuffled apart, so one hot key does not produce all its rows in one task.
 COPY_CHUNK = 65536
+ROWS_A_RANGE = 500_000
+
+
+def ranges_for(rows: int) -> int:
+    """Ranges that an order over ``rows`` rows is cut into."""
+    return max(1, -(-rows // ROWS_A_RANGE))
 
 
 def quantile_buckets(df: DataFrame, partition_cols: list[str], order_col: str,
@@ -42,17 +50,18 @@ def quantile_buckets(df: DataFrame, partition_cols: list[str], order_col: str,
 
 
 def running_totals(df: DataFrame, partition_cols: list[str], order_cols: list[str],
-                   value_cols: list[str], bucket: Column | None = None,
-                   n_buckets: int = 64) -> DataFrame:
+                   value_cols: list[str], bucket: Column | None = None) -> DataFrame:
     """Add ``<v>_before`` for each value column: the sum of ``v`` over rows of the
     same partition that come strictly earlier in ``order_cols`` order.
 
     Rows should be distinct in (partition, order). ``bucket`` must be monotone in
-    the order; when absent, equal-frequency ranges of the first order column are
-    used.
+    the order; when absent, the rows are dealt over ranges of the whole order and stored.
     """
     if bucket is None:
-        bucketed = quantile_buckets(df, partition_cols, order_cols[0], n_buckets)
+        held = checkpoint(df)
+        ranges = max(ranges_for(held.count()), df.sparkSession.sparkContext.defaultParallelism)
+        by_range = held.repartitionByRange(ranges, *partition_cols, *order_cols)
+        bucketed = checkpoint(by_range.withColumn("_bucket", F.spark_partition_id()))
     else:
         bucketed = df.withColumn("_bucket", bucket)
     keys = partition_cols + ["_bucket"]

@@ -86,7 +86,7 @@ def test_running_totals_match_prefix_sums(spark):
     rng = random.Random(5)
     rows = [("a" if rng.random() < 0.8 else "b", rng.random(), rng.randint(1, 5)) for _ in range(3000)]
     df = spark.createDataFrame(rows, "k string, x double, w long").repartition(7)
-    out = running_totals(df, ["k"], ["x"], ["w"], n_buckets=16).collect()
+    out = running_totals(df, ["k"], ["x"], ["w"]).collect()
     for r in out:
         want = sum(w for k, x, w in rows if k == r["k"] and x < r["x"])
         assert r["w_before"] == want
