@@ -7,13 +7,16 @@ the fitted values as literals, so scoring never shuffles.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rarerisk.functions.text import finite
+from rarerisk.operators.ranking import running_totals
 from rarerisk.schema import NUMERIC_FEATURES, RECORD_SCHEMA, TEXT_COLUMNS
 
 
@@ -30,16 +33,30 @@ def with_record_columns(df: DataFrame, schema: T.StructType = RECORD_SCHEMA) ->
 
 # ---------------------------------------------------------------- imputation
 
+MEDIAN_VALUES = 100_000
+
+
 def exact_median(df: DataFrame, col: str = "bmi") -> float | None:
     """Exact median of the present (non-null, non-NaN) values of ``col``; the mean
     of the two middle values for an even count. None when nothing is present.
 
-    Spark's exact percentile keeps a value -> count map, so memory follows the
-    number of distinct values (about a thousand for one-decimal BMI); use
-    ``approx_median`` for high-cardinality columns.
+    Values are counted first. Up to 100,000 distinct ones are searched on the driver; beyond
+    that their positions come from running totals, so memory stays fixed for any column.
     """
-    row = df.select(present(F.col(col)).alias("v")).agg(F.median("v").alias("m")).first()
-    return None if row is None else row["m"]
+    counts = (df.select(present(F.col(col).cast("double")).alias("v")).where("v IS NOT NULL")
+              .groupBy("v").agg(F.count(F.lit(1)).alias("n")))
+    few = sorted(tuple(r) for r in counts.limit(MEDIAN_VALUES + 1).collect())
+    if not few:
+        return None
+    if len(few) <= MEDIAN_VALUES:
+        ends = list(accumulate(n for _, n in few))
+        lower, upper = (few[bisect_right(ends, at)][0] for at in ((ends[-1] - 1) // 2, ends[-1] // 2))
+        return (lower + upper) / 2
+    ranked = running_totals(counts, [], ["v"], ["n"])
+    total = ranked.agg(F.sum("n")).first()[0]
+    middle = [(F.col("n_before") <= at) & (F.col("n_before") + F.col("n") > at) for at in ((total - 1) // 2, total // 2)]
+    lower, upper = ranked.agg(*[F.max(F.when(here, F.col("v"))) for here in middle]).first()
+    return (lower + upper) / 2
 
 
 def approx_median(df: DataFrame, col: str = "bmi", relative_error: float = 0.0005) -> DataFrame:
@@ -95,15 +112,38 @@ def vocabulary_table(df: DataFrame, text_cols: list[str] | None = None,
     )
     position = F.row_number().over(Window.partitionBy("column").orderBy("level")) - 1
     levels = levels.withColumn("position", position.cast("int")).withColumn("dropped", F.col("position") == 0)
-    kept_rank = F.sum(F.when(~F.col("dropped"), 1).otherwise(0)).over(
-        Window.orderBy("col_order", "position").rowsBetween(Window.unboundedPreceding, 0))
-    return levels.select(
+    # Slots go on from the kept levels of earlier columns, of which there are one fewer than levels.
+    earlier = Window.orderBy("col_order").rowsBetween(Window.unboundedPreceding, -1)
+    first = levels.groupBy("column", "col_order").agg(F.count(F.lit(1)).alias("n")).select(
+        "column", (first_slot + F.coalesce(F.sum(F.col("n") - 1).over(earlier), F.lit(0))).alias("first"))
+    return levels.join(F.broadcast(first), "column").select(
         "column", "level", "position", "dropped",
         F.when(~F.col("dropped"), F.concat_ws("_", "column", "level")).alias("feature"),
-        F.when(~F.col("dropped"), (kept_rank - 1 + first_slot).cast("int")).alias("slot"),
+        F.when(~F.col("dropped"), (F.col("first") + F.col("position") - 1).cast("int")).alias("slot"),
     )
 
 
+def sparse_features(df: DataFrame, vocabulary: DataFrame, text_cols: list[str] | None = None,
+                    numeric: list[str] | None = None) -> DataFrame:
+    """``df`` with ``slots`` and ``values``: the features that are not 0, by ascending slot.
+
+    For columns with very many levels: ``vocabulary`` (see ``vocabulary_table``) stays a table that each text
+    column is joined with, and a record holds one entry per column instead of one per level. Null, dropped and
+    unknown levels have no entry; a missing number stays null.
+    """
+    text_cols, numeric = text_cols or TEXT_COLUMNS, numeric or NUMERIC_FEATURES
+    coded = df
+    for c in text_cols:
+        levels = vocabulary.where((F.col("column") == c) & ~F.col("dropped")).select(
+            F.col("level").alias(f"_level_{c}"), F.col("slot").alias(f"_slot_{c}"))
+        coded = coded.join(levels, F.col(f"`{c}`") == F.col(f"_level_{c}"), "left").drop(f"_level_{c}")
+    numbers = [F.struct(F.lit(i).alias("slot"), numeric_feature(n).alias("value")) for i, n in enumerate(numeric)]
+    levels = [F.struct(F.col(f"_slot_{c}").alias("slot"), F.lit(1.0).alias("value")) for c in text_cols]
+    entries = F.array_sort(F.filter(F.array(*numbers, *levels), lambda e: e.slot.isNotNull() & ~e.value.eqNullSafe(0.0)))
+    return coded.withColumn("_entries", entries).select(
+        *[F.col(f"`{c}`") for c in df.columns], F.col("_entries.slot").alias("slots"), F.col("_entries.value").alias("values"))
+
+
 def fit_vocabulary(df: DataFrame, text_cols: list[str] | None = None) -> list[tuple[str, str]]:
     """Kept (column, level) pairs in slot order: levels sorted by code point with
     the first of each column dropped."""
@@ -169,11 +209,8 @@ def fit_fill_and_vocabulary(df: DataFrame, col: str = "bmi", text_cols: list[str
 
 def fill_and_minimums(df: DataFrame, col: str = "bmi", text_cols: list[str] | None = None
                       ) -> tuple[float | None, dict[str, str | None]]:
-    """The exact median of ``col`` and each text column's smallest level, from one pass."""
-    text_cols = text_cols or TEXT_COLUMNS
-    row = df.agg(F.median(present(F.col(col))).alias("_median"),
-                 *[F.min(F.col(f"`{c}`")).alias(c) for c in text_cols]).first()
-    return row["_median"], {c: row[c] for c in text_cols}
+    """The exact median of ``col`` and each text column's smallest level."""
+    return exact_median(df, col), table_minimum_levels(df, text_cols)
 
 
 def table_minimum_levels(df: DataFrame, text_cols: list[str] | None = None) -> dict[str, str | None]:

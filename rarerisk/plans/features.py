@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rarerisk.operators import features as feat
 from rarerisk.schema import NUMERIC_FEATURES, TEXT_COLUMNS
-from rarerisk.session import new_work_path, read_table
+from rarerisk.session import checkpoint, new_work_path, read_table
 
 
 def prepared_features(df: DataFrame, median: float | None = None,
@@ -133,6 +133,14 @@ def one_hot_encode(spark: SparkSession, base: str) -> DataFrame:
     return df.select("id", F.array(*[feat.indicator(c, l) for c, l in vocab]).alias("indicators"))
 
 
+def sparse_record_features(spark: SparkSession, base: str) -> DataFrame:
+    """Unscaled features of each scoring record as the slots and values that are not 0, with the levels of the
+    labelled table joined as a table: the form for text columns with too many levels for one feature each."""
+    labelled, records = read_table(spark, base, "patient_records"), read_table(spark, base, "scoring_records")
+    filled = feat.add_interactions(feat.fill_missing(records, "bmi", feat.exact_median(labelled, "bmi")))
+    return feat.sparse_features(filled, checkpoint(feat.vocabulary_table(labelled))).select("id", "slots", "values")
+
+
 def scaler_transform(spark: SparkSession, base: str) -> DataFrame:
     """Standardised features of each scoring record with the saved scaler; a
     missing value stays missing."""

@@ -1,5 +1,7 @@
 """Imputation, encodings and scaling on the worked cases."""
 
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,3 +77,36 @@ def test_fixed_vocab_vector_of_example(spark):
     urban = truthy_flag(F.col("Residence_type"), ["urban"])
     vec = df.select(feat.fixed_vocab_vector(married, urban, F.col("bmi"))).first()[0]
     assert vec == [0, 1, 0, 72, 0, 0, 1, 0, 0, 0, 1, 0, 1, 85.5, 24.9, 0, 1, 0, 0]
+
+
+@pytest.mark.parametrize("most", [3, 100_000])
+def test_median_of_many_distinct_values(spark, monkeypatch, most):
+    """Few and many distinct values are searched in different places, with the same result."""
+    monkeypatch.setattr(feat, "MEDIAN_VALUES", most)
+    for values in ([7.0], [1.0, 2.0] * 3 + [5.5], [0.1 * i * (-1) ** i for i in range(1, 502)], [3.0] * 900 + [float(i) for i in range(100)]):
+        df = spark.createDataFrame([(v,) for v in [*values, None, float("nan")]], "bmi double").repartition(5)
+        assert feat.exact_median(df) == statistics.median(values)
+    assert feat.exact_median(df.where("bmi IS NULL")) is None
+
+
+def test_sparse_features_equal_dense_ones(spark):
+    labelled = spark.createDataFrame([TEST1, *OTHERS], LABELLED_SCHEMA)
+    records = feat.add_interactions(feat.fill_missing(labelled, "bmi", 25.0))
+    unknown = records.withColumn("work_type", F.when(F.col("id") > 3, "Astronaut").otherwise(F.col("work_type")))
+    unknown = unknown.withColumn("gender", F.when(F.col("id") != 2, F.col("gender")))
+    vocabulary = feat.fit_vocabulary(labelled)
+    names = feat.NUMERIC_FEATURES + [feat.feature_name(c, level) for c, level in vocabulary]
+    rows = feat.sparse_features(unknown.withColumn("dense", feat.feature_vector(names)), feat.vocabulary_table(labelled)).collect()
+    assert len(rows) == 5
+    for r in rows:
+        dense = [0.0] * len(names)
+        for slot, value in zip(r["slots"], r["values"]):
+            dense[slot] = value
+        assert dense == r["dense"] and list(r["slots"]) == sorted(r["slots"]) and 0.0 not in r["values"]
+
+
+def test_very_many_levels(spark):
+    """300,000 levels already exceed what one expression per level could plan."""
+    df = spark.range(300_000).select("id", F.concat(F.lit("c"), "id").alias("code"), F.lit(2.0).alias("age"))
+    rows = feat.sparse_features(df, feat.vocabulary_table(df, ["code"], first_slot=1), ["code"], ["age"])
+    assert rows.select(F.explode("slots").alias("s")).agg(F.count_distinct("s"), F.max("s")).first()[:] == (300_000, 299_999)
