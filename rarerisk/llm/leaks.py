@@ -156,5 +156,5 @@ def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without those that hold a benchmark item; all other rows and columns stay as they are."""
     leaked = small_if_counted(find_leaks(documents, benchmark).select(
         F.col("doc_id").alias("leaked_id"), F.col("text_hash").alias("leaked_hash")).distinct())
-    same = F.xxhash64("text").eqNullSafe(F.col("leaked_hash")) & F.col("doc_id").eqNullSafe(F.col("leaked_id"))
-    return documents.join(leaked, same, "left_anti")
+    same = F.xxhash64("row.text").eqNullSafe(F.col("leaked_hash")) & F.col("row.doc_id").eqNullSafe(F.col("leaked_id"))
+    return documents.select(F.struct("*").alias("row")).join(leaked, same, "left_anti").select("row.*")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 SLOTS = 1 << 18
 GRAM_WORDS = 4
 TRAINING_ROWS = 4_000
+FOLDS = 5
 RUN = re.compile(r"(.)\1+", re.DOTALL)
 SHAPE_CHARS = 8
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
@@ -72,18 +73,35 @@ class QualityModel:
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, sweeps: int = 30, seed: int = 7) -> QualityModel:
-    """Fit on ``rows`` of slots with 0/1 ``labels``; a fifth of them is kept for the probability scale.
+    """Fit on ``rows`` of slots with 0/1 ``labels``.
 
-    Each indicator is scaled by its log-count ratio between the classes and each row by the root of
-    its number of indicators. Dual coordinate descent takes rows in random order and solves each
-    one's dual variable exactly; rows of the rarer class weigh more.
+    The probability scale comes from all rows, each judged by a model that learnt from the other four fifths.
     """
     labels = np.asarray(labels, np.int64)
     if len(set(labels.tolist())) < 2:
         return QualityModel(np.zeros(SLOTS), 0.0, 0.0, 4.0 if labels.sum() else -4.0 if len(labels) else 0.0)
+    # Folds hold equal shares of each class, so that few rows of a class are spread over all of them.
+    fold = np.empty(len(rows), np.int64)
+    order = np.random.default_rng(seed).permutation(len(rows))
+    fold[order[np.argsort(labels[order], kind="stable")]] = np.arange(len(rows)) % FOLDS
+    margins = np.zeros(len(rows))
+    for k in range(FOLDS):
+        part = _separate(rows, labels, np.flatnonzero(fold != k), cost, sweeps, seed)
+        for i in np.flatnonzero(fold == k):
+            margins[i] = part.margin(rows[i])
+    model = _separate(rows, labels, np.arange(len(rows)), cost, sweeps, seed)
+    model.slope, model.offset = _scale(margins, labels)
+    return model
+
+
+def _separate(rows: list[np.ndarray], labels: np.ndarray, learn: np.ndarray, cost: float, sweeps: int, seed: int) -> QualityModel:
+    """Separating weights learnt from the rows ``learn``, without a probability scale.
+
+    Each indicator is scaled by its log-count ratio between the classes and each row by the root of
+    its number of indicators. Dual coordinate descent takes rows in random order and solves each
+    one's dual variable exactly; rows of the rarer class weigh more.
+    """
     random = np.random.default_rng(seed)
-    order = random.permutation(len(rows))
-    learn = [i for k, i in enumerate(order) if k % 5 or len(rows) < 50]
     counts = np.ones((2, SLOTS))
     for i in learn:
         counts[labels[i], rows[i]] += 1
@@ -102,11 +120,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, sweeps: i
                 weights[rows[i]] += step * values[i]
                 bias += step
                 dual[i] = new
-    model = QualityModel((weights * ratio).astype(np.float32), bias, 1.0, 0.0)
-    scaled = order[::5] if len(rows) >= 50 else order
-    margins = np.array([model.margin(rows[i]) for i in scaled])
-    model.slope, model.offset = _scale(margins, labels[scaled])
-    return model
+    return QualityModel((weights * ratio).astype(np.float32), bias, 1.0, 0.0)
 
 
 def _scale(margins: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:

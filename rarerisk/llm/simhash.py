@@ -223,7 +223,8 @@ def without_near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: in
     ranked = rows.join(first, "root").select(F.col("doc_id").alias("other_id"), F.col("text_hash").alias("other_hash"),
                                              F.col("rank").eqNullSafe(F.col("first")).alias("stays"), "copies")
     others = small_if_counted(ranked.where(~F.col("stays") | (F.col("copies") > 1)))
-    same = F.xxhash64("text").eqNullSafe(F.col("other_hash")) & F.col("doc_id").eqNullSafe(F.col("other_id"))
-    single = documents.join(others, same, "left_anti")
-    repeated = documents.join(others.where("stays"), same, "left_semi").withColumn("other_hash", F.xxhash64("text"))
-    return single.unionByName(repeated.dropDuplicates(["doc_id", "other_hash"]).drop("other_hash"))
+    held = documents.select(F.struct("*").alias("row"))
+    same = F.xxhash64("row.text").eqNullSafe(F.col("other_hash")) & F.col("row.doc_id").eqNullSafe(F.col("other_id"))
+    single = held.join(others, same, "left_anti")
+    repeated = held.join(others.where("stays"), same, "left_semi").select("row", "row.doc_id", F.xxhash64("row.text").alias("text_hash"))
+    return single.unionByName(repeated.dropDuplicates(["doc_id", "text_hash"]).select("row")).select("row.*")

@@ -129,9 +129,10 @@ def judge_texts(documents: DataFrame, text: str = "text", lang: str = "lang", ch
     have one of the new names are replaced.
     """
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "characters", "commons")
-    taken = {*names, "measured", "profile_of", "characters_profile", "commons_profile", "limit", "root_limit", "base_failed", "character_distance", "word_distance", "kept"}
-    carried = [c for c in documents.columns if c not in taken and c != text]
-    measured = documents.select(*carried, F.coalesce(F.col(lang), F.lit("")).alias("profile_of"),
+    taken = {*names[:5], "base_failed", "character_distance", "word_distance", "kept", text}
+    # One struct, so that no column of the table can clash with those made here.
+    row = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c not in taken))
+    measured = documents.select(row.alias("row"), F.coalesce(F.col(lang), F.lit("")).alias("profile_of"),
                                 measure(F.coalesce(F.col(text), F.lit(""))).alias("measured"))
     failed = (F.col("measured.n_words") < min_words) | (
         100 * F.col("measured.n_repeat_words") > MAX_REPEATED_PERCENT * F.col("measured.n_words"))
@@ -160,5 +161,5 @@ def judge_texts(documents: DataFrame, text: str = "text", lang: str = "lang", ch
     compared = compared.join(small_if_counted(limits), "profile_of", "left")
     kept = (~F.col("base_failed") & (F.col("character_distance") <= F.greatest("limit", F.col("root_limit") / root))
             & (F.col("word_distance") <= max_word_distance))
-    return compared.select(*carried, *(F.col(f"measured.{n}").alias(n) for n in names[:5]), "base_failed",
+    return compared.select("row.*", *(F.col(f"measured.{n}").alias(n) for n in names[:5]), "base_failed",
                            "character_distance", "word_distance", F.coalesce(kept, F.lit(False)).alias("kept"))
