@@ -33,8 +33,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets masked and ``n_chars`` counted anew."""
     found = docs.select(F.struct("*").alias("row"), secrets.secret_spans(F.col("text"), secrets.train(docs)).alias("spans"))
-    masked = found.select(F.col("row").dropFields("text").alias("row"), secrets.masked(F.col("row.text"), F.col("spans")).alias("text"))
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    masked = found.select("row", secrets.masked(F.col("row.text"), F.col("spans")).alias("masked"))
+    new = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
     return masked.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
