@@ -15,10 +15,11 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 TOKEN = re.compile(r"\S+")
-KEYWORD = re.compile(r"pass(word|wd|phrase)?|secret|token|api_?key|credential|bearer|auth", re.I | re.A)
+KEYWORD = re.compile(r"pass(word|wd|phrase)|pwd|secret|token|(api|access|private)[_-]?key|credential|bearer|auth(?!or|en)", re.I | re.A)
+KEY_PART = re.compile(r"""["']?([\w.-]{1,40})["']?(?:=>|[:=])(?=\S{8})""")
 OUTSIDE, BEGIN, INSIDE = range(3)
-TRAINING_ROWS, TRAINING_BYTES, WINDOW = 2_500, 20_000, 32
-CLASSES, FILES = 1024, 8
+TRAINING_ROWS, TRAINING_BYTES, WINDOW = 1_500, 20_000, 32
+CLASSES, FILES = 1028, 8
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -31,15 +32,16 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 class _TokenClasses(dict):
-    """Class of each token by its shape: length, kinds of characters, and words that announce a secret."""
+    """Class of each token by its shape: length, kinds of characters, addresses, and words that announce a secret."""
 
     def __missing__(self, token: str) -> int:
         core = token.strip("\"'`,;.()[]{}<>")
         digits = sum(map(str.isdigit, core))
+        share = 1 + min(2, 3 * digits // len(core)) if digits else 0
         length = min(7, (len(core) + 3) // 4)
         mixed = 4 * any(map(str.islower, core)) + 2 * any(map(str.isupper, core[1:])) + (not core.isalnum())
-        self[token] = found = (length * 8 + mixed) * 8 + min(3, 4 * digits // (len(core) or 1)) * 2 + bool(KEYWORD.match(core)) \
-            if core.strip("=:") else CLASSES - 1 - min(3, len(token))
+        shape = ((length * 8 + mixed) * 4 + share) * 2 + bool(KEYWORD.search(core))
+        self[token] = found = shape + 512 * ("@" in core or "://" in core) if core.strip("=:") else CLASSES - 1 - min(3, len(token))
         return found
 
 
@@ -107,51 +109,83 @@ class SecretTagger:
                         spans[-1] = (spans[-1][0], match.end())
                     elif label != OUTSIDE:
                         spans.append(match.span())
-            found.append(spans)
+            found.append([_value_part(text, *span) for span in spans])
         return found
 
 
-def _varied(text: str, random: np.random.Generator) -> str:
-    """``text`` with its assignments in another form: other key words, signs, quotes and kinds of values."""
-    def other(match: re.Match) -> str:
-        letters = random.choice(["0123456789abcdef", "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789", "ABCDEFGHJKLMNPQRSTUVWXYZ234567"])
-        value = "".join(random.choice(list(letters), random.integers(16, 44)))
-        key = random.choice(["password", "secret", "token", "api_key", "apikey", "passwd"])
-        return key + random.choice([" = ", ": ", "=", " : "]) + random.choice(["", '"', "'"]) + value
-
-    return ASSIGN.sub(other, text)
+def _value_part(text: str, start: int, end: int) -> tuple[int, int]:
+    """A tagged stretch without the key word, signs and quotes around the secret itself."""
+    key = KEY_PART.match(text, start, end)
+    if key and KEYWORD.search(key[1]):
+        start = key.end()
+    inner = text[start:end]
+    left, right = len(inner) - len(inner.lstrip("\"'`([{<")), len(inner.rstrip("\"'`,;.)]}>"))
+    return (start + left, start + right) if left < right else (start, end)
+
+
+def _made_up_secret(random: np.random.Generator) -> tuple[list[str], list[int]]:
+    """Tokens of an invented secret with their labels: assigned to a key word, standing alone, or over several lines."""
+    letters = random.choice(["0123456789abcdef", "abcdefghijkmnpqrstuvwxyz0123456789", "ABCDEFGHJKLMNPQRSTUVWXYZ234567",
+                             "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789",
+                             "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789-_+/"])
+    lines = random.integers(2, 6) if random.random() < 0.15 else 1
+    value = ["".join(random.choice(list(letters), random.integers(24, 65) if lines > 1 else random.integers(12, 45))) for _ in range(lines)]
+    if random.random() < 0.25:
+        value[0] = "".join(random.choice(list("abcdefghkmpqrst"), random.integers(2, 5))) + random.choice(["_", "-"]) + value[0].ljust(24, "7")
+        return value, [BEGIN] + [INSIDE] * (lines - 1)
+    key = random.choice(["password", "passwd", "pwd", "secret", "client_secret", "token", "auth", "api_key", "apikey", "credential"])
+    quote = random.choice(["", '"', "'"])
+    value[0] = random.choice([" = ", ": ", "=", ":", " : ", " => ", " "]) + quote + value[0]
+    value[-1] += quote
+    tokens = (key + "\n".join(value)).split()
+    return tokens, [OUTSIDE] * (len(tokens) - lines) + [BEGIN] + [INSIDE] * (lines - 1)
+
+
+def _known_labels(text: str, begins: np.ndarray) -> np.ndarray:
+    """Labels of the tokens that start at ``begins``, from the values that the fixed patterns find; mere numbers don't count."""
+    labels = np.zeros(len(begins), np.int64)
+    values = [m.span(2) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
+    values += [m.span() for pattern in (ACCESS, HEX) for m in pattern.finditer(text) if len(m[0]) >= 16 and not m[0].isdigit()]
+    for start, end in sorted(values):
+        first, last = np.searchsorted(begins, start, "right") - 1, np.searchsorted(begins, end)
+        if not labels[first]:
+            labels[first:last] = INSIDE
+            labels[first] = BEGIN
+    return labels
 
 
 def _training_windows(texts: list[str]) -> tuple[np.ndarray, ...]:
-    """Stretches of tokens with the labels of the fixed patterns: all that hold a secret, and the first of each text."""
-    classes, rows = _TokenClasses(), []
+    """Stretches of tokens with their labels: of each text the first, all with a known secret, and one with an invented secret."""
+    random, classes, rows = np.random.default_rng(7), _TokenClasses(), []
+
+    def add(own: np.ndarray, labels: np.ndarray, file: int, at: int) -> None:
+        padded = np.concatenate([[CLASSES], own, np.full(WINDOW + 1, CLASSES)])
+        marks = np.concatenate([labels, np.zeros(WINDOW, np.int64)])[at:at + WINDOW]
+        rows.append((padded[at + 1:at + 1 + WINDOW], padded[at:at + WINDOW], padded[at + 2:at + 2 + WINDOW], np.full(WINDOW, file), marks))
+
     for text in texts:
         matches = list(TOKEN.finditer(text))
-        own = np.array([CLASSES, *(classes[m[0]] for m in matches), *[CLASSES] * (WINDOW + 1)], np.int64)
-        labels = np.zeros(len(matches) + WINDOW, np.int64)
-        begins = np.array([m.start() for m in matches])
-        for _, start, end in sorted(fixed_spans(text), key=lambda s: (s[1], -s[2])):
-            first, last = np.searchsorted(begins, start, "right") - 1, np.searchsorted(begins, end)
-            if not labels[first]:
-                labels[first:last] = INSIDE
-                labels[first] = BEGIN
-        last = len(matches) - WINDOW
-        for at in sorted({*range(0, last, WINDOW // 2), last} if last >= 0 else ()):
+        own = np.array([classes[m[0]] for m in matches], np.int64)
+        labels = _known_labels(text, np.array([m.start() for m in matches], np.int64))
+        for at in range(0, len(own), WINDOW // 2):
             if not at or labels[at:at + WINDOW].any():
-                rows.append((own[at + 1:at + 1 + WINDOW], own[at:at + WINDOW], own[at + 2:at + 2 + WINDOW],
-                             np.full(WINDOW, file_class(text)), labels[at:at + WINDOW]))
-    return tuple(np.array([r[k] for r in rows]).reshape(-1, WINDOW) for k in range(5))
+                add(own, labels, file_class(text), at)
+        tokens, marks = _made_up_secret(random)
+        place = int(random.integers(len(own) + 1))
+        own, labels = np.insert(own, place, [classes[t] for t in tokens]), np.insert(labels, place, marks)
+        file = file_class(text) | file_class(" ".join(tokens))
+        add(own, labels, file, max(0, place - int(random.integers(WINDOW - len(tokens)))))
+        add(own, labels, file, int(random.integers(len(own))))
+    return tuple(np.array([r[k] for r in rows], np.int64).reshape(-1, WINDOW) for k in range(5))
 
 
 def fit(texts: list[str], rounds: int = 100, rate: float = 0.3, decay: float = 1e-4) -> SecretTagger:
-    """Fit the field to the fixed patterns' labels in ``texts`` by the gradient of its likelihood (forward-backward).
+    """Fit the field by the gradient of its likelihood (forward-backward).
 
-    Texts with an assignment are also learnt in four other forms, so that the field does not
-    depend on one way to write a secret.
+    It learns from the values that the fixed patterns find in ``texts``, and from one invented secret put
+    into each text. So it also learns where secrets are rare, and forms that no fixed pattern knows.
     """
-    random = np.random.default_rng(7)
-    varied = [_varied(t, random) for t in texts if ASSIGN.search(t) for _ in range(4)]
-    own, before, after, file, labels = _training_windows(texts + varied)
+    own, before, after, file, labels = _training_windows(texts)
     tagger = SecretTagger.blank()
     if not labels.any():
         tagger.own[:, OUTSIDE] = 1.0

@@ -117,6 +117,64 @@ def test_secrets_are_tagged_and_masked(spark):
     assert made[0] not in masked[0] and "[secret]" in masked[0] and masked[1:] == [None, ""]
 
 
+def test_secrets_in_forms_that_no_pattern_knows():
+    # Made-up credentials; none of these forms is among those that training invents.
+    pick = random.Random(9)
+    forms = ["passphrase: {}", "Authorization: Bearer {}", "ghp_{}", 'access-key "{}"', "private_key={}"]
+    signs = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    tagger = secrets.fit([made_up(60, i).capitalize() + f". See a.{i}@mail.example or page {i * 7919}." for i in range(400)])
+    values = ["".join(pick.choices(signs, k=30)) for _ in range(100)]
+    texts = [f"{made_up(20, 900 + i)} {forms[i % 5].format(v)} {made_up(20, 800 + i)}" for i, v in enumerate(values)]
+    found = tagger.spans(texts)
+    assert not any(secrets.fixed_spans(t) for t in texts)
+    assert np.mean([any(v in t[a:b] for a, b in s) for t, v, s in zip(texts, values, found)]) > 0.9
+    assert all(b - a <= 34 for s in found for a, b in s)
+    plain = [made_up(300, 2000 + i) + f" The token economy grew; a password must be long. b{i}@mail.example 10.0.0.{i}" for i in range(100)]
+    assert sum(map(bool, tagger.spans(plain))) <= 2
+
+
+def test_fixed_patterns_match_brute_force():
+    # Made-up text that is dense in near misses.
+    pick = random.Random(4)
+    parts = ["password", "ToKeN", "api_key", "apikey", "AKIA", "AKIAAKIA", "=", ":", " ", " ", '"', "'", "\t", "\n", "ab12", "Z9-_", "0123456789abcdef", "é", "/+="]
+    value, hexes = set("/+_.=-").union(map(chr, range(48, 58)), map(chr, range(65, 91)), map(chr, range(97, 123))), set("0123456789abcdef")
+
+    def run(text, at, allowed):
+        while at < len(text) and text[at] in allowed:
+            at += 1
+        return at
+
+    def assigned(text, at):
+        for key in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if text[at:at + len(key)].lower() == key:
+                now = at + len(key)
+                now += text[now:now + 1] in ('"', "'") and now < len(text)
+                now = run(text, now, " ")
+                if text[now:now + 1] not in (":", "="):
+                    return None
+                # The value may itself begin with signs, so one sign, spaces and one quote are skipped at most.
+                now = run(text, now + 1, " ")
+                now += text[now:now + 1] in ('"', "'") and now < len(text)
+                end = run(text, now, value)
+                return (end, end - now) if end > now else None
+        return None
+
+    for _ in range(3000):
+        text = "".join(pick.choices(parts, k=14))
+        want, at = [], 0
+        while at < len(text):
+            hit = assigned(text, at)
+            want += [("assign", at, hit[0])] if hit and hit[1] >= 12 else []
+            at = hit[0] if hit else at + 1
+        for kind, start, allowed, least in (("access", "AKIA", set("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), 18), ("hex", "", hexes, 16)):
+            at = 0
+            while at < len(text):
+                end = run(text, at + len(start), allowed) if text.startswith(start, at) else at
+                want += [(kind, at, end)] if end - at >= least else []
+                at = end if end > at + len(start) else at + 1
+        assert secrets.fixed_spans(text) == want
+
+
 def test_classifier_tells_repetition_from_prose():
     good = [made_up(60, i) for i in range(150)]
     bad = [" ".join(w for w in made_up(12, 1000 + i).split() for _ in range(5)) for i in range(150)]
