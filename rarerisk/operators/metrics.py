@@ -5,6 +5,9 @@ counts per (run, score cell) or per (run, distinct score). Curves and sweeps are
 then built from those counts: per-run arrays bounded by the grid size, or
 bucketed running totals when the number of distinct scores is unbounded. No
 step puts a whole run in one task, however skewed the run sizes are.
+
+Where several metrics are wanted, ``score_counts`` can be stored and handed to
+each of them in place of the rows.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rarerisk.operators.ranking import quantile_buckets, running_totals
 from rarerisk.schema import DEFAULT_THRESHOLD
+from rarerisk.session import checkpoint
 
 # The training workflow's threshold grid, 81 points from 0.1 to 0.9 as NumPy's linspace
 # builds it: lo + i * ((hi - lo) / (n - 1)), with the last point exactly hi.
@@ -44,18 +48,27 @@ def clean_scores(df: DataFrame) -> DataFrame:
     return df.where(p.isNotNull() & ~F.isnan(p)).dropDuplicates([RUN, "id"])
 
 
-def nan_rows(df: DataFrame) -> DataFrame:
-    """Distinct rows per run whose probability is NaN."""
+def counts_by_score(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``score_counts`` of the clean scores, and ``nan_rows`` per run, from one pass over the rows."""
     p = F.col("probability")
-    return (df.where(p.isNull() | F.isnan(p)).dropDuplicates([RUN, "id"])
-            .groupBy(RUN).agg(F.count(F.lit(1)).alias("nan_rows")))
+    rows = df.select(RUN, "id", "stroke", F.when(~F.isnan(p), p).alias("probability"), (p.isNull() | F.isnan(p)).alias("unknown"))
+    pos, neg = _classes(rows)
+    counts = checkpoint(rows.dropDuplicates([RUN, "id", "unknown"]).groupBy(RUN, "probability").agg(
+        F.sum(pos).alias("pos"), F.sum(neg).alias("neg"), F.count(F.lit(1)).alias("nan_rows")))
+    return (checkpoint(score_counts(counts.where(p.isNotNull()).drop("nan_rows"))), counts.where(p.isNull()).select(RUN, "nan_rows"))
+
+
+def _classes(scores: DataFrame) -> tuple[Column, Column]:
+    """Positives and negatives that each row of ``scores`` stands for."""
+    if "pos" in scores.columns:
+        return F.col("pos"), F.col("neg")
+    return tuple(F.when(F.col("stroke") == label, 1).otherwise(0) for label in (1, 0))
 
 
 def _cell_counts(scores: DataFrame, cell: Column) -> DataFrame:
     """Per run: array of (cell, pos, neg) counts and the class totals P and N."""
-    y = F.col("stroke")
-    per_cell = scores.withColumn("cell", cell).groupBy(RUN, "cell").agg(
-        F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
+    pos, neg = _classes(scores)
+    per_cell = scores.groupBy(RUN, cell.alias("cell")).agg(F.sum(pos).alias("pos"), F.sum(neg).alias("neg"))
     return per_cell.groupBy(RUN).agg(
         F.collect_list(F.struct("cell", "pos", "neg")).alias("cells"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"))
@@ -118,10 +131,9 @@ def confusion_at(scores: DataFrame, threshold: Column | float = DEFAULT_THRESHOL
     """tn, fp, fn, tp per run with predicted 1 when probability >= threshold."""
     t = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
     pred = F.col("probability") >= t
-    y = F.col("stroke")
-    return scores.groupBy(RUN).agg(
-        F.count_if((y == 0) & ~pred).alias("tn"), F.count_if((y == 0) & pred).alias("fp"),
-        F.count_if((y == 1) & ~pred).alias("fn"), F.count_if((y == 1) & pred).alias("tp"))
+    pos, neg = _classes(scores)
+    return scores.groupBy(RUN).agg(*[F.sum(F.when(side, n).otherwise(0)).alias(name) for name, side, n in (
+        ("tn", ~pred, neg), ("fp", pred, neg), ("fn", ~pred, pos), ("tp", pred, pos))])
 
 
 def _div0(a: Column, b: Column) -> Column:
@@ -162,9 +174,10 @@ def classification_report(confusion: DataFrame) -> DataFrame:
 def score_counts(scores: DataFrame) -> DataFrame:
     """Per run and distinct probability: positives and negatives, plus the counts
     of each class at strictly lower probabilities."""
-    y = F.col("stroke")
-    distinct = scores.groupBy(RUN, "probability").agg(
-        F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg"))
+    if "pos_before" in scores.columns:
+        return scores
+    pos, neg = _classes(scores)
+    distinct = scores.groupBy(RUN, "probability").agg(F.sum(pos).alias("pos"), F.sum(neg).alias("neg"))
     return running_totals(distinct, [RUN], ["probability"], ["pos", "neg"])
 
 
@@ -216,8 +229,9 @@ def binned_auc(scores: DataFrame) -> DataFrame:
 def log_loss(scores: DataFrame) -> DataFrame:
     """Mean binary cross-entropy with probabilities clipped to [1e-7, 1 - 1e-7]."""
     p = F.least(F.greatest(F.col("probability"), F.lit(LOSS_EPS)), F.lit(1.0 - LOSS_EPS))
-    loss = F.when(F.col("stroke") == 1, -F.ln(p)).otherwise(-F.ln(1.0 - p))
-    return scores.groupBy(RUN).agg(F.count(F.lit(1)).alias("rows"), F.avg(loss).alias("log_loss"))
+    pos, neg = _classes(scores)
+    rows = F.sum(pos + neg)
+    return scores.groupBy(RUN).agg(rows.alias("rows"), F.try_divide(F.sum(-pos * F.ln(p) - neg * F.ln(1.0 - p)), rows).alias("log_loss"))
 
 
 def approx_roc_auc(scores: DataFrame, ranges: int = APPROX_RANGES) -> DataFrame:

@@ -231,15 +231,14 @@ FROM pr
 
 def run_evaluation_report(spark: SparkSession, base: str) -> DataFrame:
     """All runs side by side: size, ranking quality, calibration, tuned threshold."""
-    raw = read_table(spark, base, "prediction_log")
-    scores = m.clean_scores(raw)
+    scores, unknown = m.counts_by_score(read_table(spark, base, "prediction_log"))
     auc = m.roc_auc(scores)
     tuned, _ = _tuned(scores)
     report = (
         auc.join(m.average_precision(scores), "run_id", "full")
         .join(m.log_loss(scores), "run_id", "full")
         .join(tuned, "run_id", "full")
-        .join(m.nan_rows(raw), "run_id", "full")
+        .join(unknown, "run_id", "full")
     )
     rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("roc_auc"), F.asc("run_id")))
     return report.select(
@@ -253,6 +252,19 @@ def run_evaluation_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+RUN_EVALUATION_REPORT_SQL = f"""
+WITH auc AS ({ROC_AUC_SQL}), ap AS ({AVERAGE_PRECISION_SQL}), ll AS ({LOG_LOSS_SQL}),
+bt AS ({BEST_THRESHOLD_SQL}), tuned AS ({TUNED_HOLDOUT_REPORT_SQL}),
+n AS (SELECT run_id, count(DISTINCT id) FILTER (WHERE CAST(probability AS VARCHAR) IN ('nan', '-nan')) AS nan_rows
+      FROM prediction_log GROUP BY run_id)
+SELECT n.run_id, coalesce(ll.rows, 0) AS rows, n.nan_rows, coalesce(auc.positives, 0) AS positives, auc.roc_auc,
+       ap.average_precision, ll.log_loss, bt.threshold, bt.score,
+       CASE WHEN auc.positives > 0 THEN tuned.tp * 1.0e0 / auc.positives END AS recall_at_threshold,
+       CAST(row_number() OVER (ORDER BY auc.roc_auc DESC NULLS LAST, n.run_id) AS INTEGER) AS rank
+FROM n LEFT JOIN auc USING (run_id) LEFT JOIN ap USING (run_id) LEFT JOIN ll USING (run_id)
+LEFT JOIN bt USING (run_id) LEFT JOIN tuned USING (run_id)
+"""
+
 GROUPS = ("gender", "hypertension", "heart_disease", "ever_married", "work_type", "Residence_type", "smoking_status")
 
 
