@@ -49,13 +49,13 @@ def clean_scores(df: DataFrame) -> DataFrame:
 
 
 def counts_by_score(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``score_counts`` of the clean scores, and ``nan_rows`` per run, from one pass over the rows."""
+    """Positives and negatives per run and distinct clean score, and ``nan_rows`` per run, from one pass over the rows."""
     p = F.col("probability")
     rows = df.select(RUN, "id", "stroke", F.when(~F.isnan(p), p).alias("probability"), (p.isNull() | F.isnan(p)).alias("unknown"))
     pos, neg = _classes(rows)
     counts = checkpoint(rows.dropDuplicates([RUN, "id", "unknown"]).groupBy(RUN, "probability").agg(
         F.sum(pos).alias("pos"), F.sum(neg).alias("neg"), F.count(F.lit(1)).alias("nan_rows")))
-    return (checkpoint(score_counts(counts.where(p.isNotNull()).drop("nan_rows"))), counts.where(p.isNull()).select(RUN, "nan_rows"))
+    return counts.where(p.isNotNull()).drop("nan_rows"), counts.where(p.isNull()).select(RUN, "nan_rows")
 
 
 def _classes(scores: DataFrame) -> tuple[Column, Column]:

@@ -232,10 +232,10 @@ FROM pr
 def run_evaluation_report(spark: SparkSession, base: str) -> DataFrame:
     """All runs side by side: size, ranking quality, calibration, tuned threshold."""
     scores, unknown = m.counts_by_score(read_table(spark, base, "prediction_log"))
-    auc = m.roc_auc(scores)
+    ordered = m.score_counts(scores)
     tuned, _ = _tuned(scores)
     report = (
-        auc.join(m.average_precision(scores), "run_id", "full")
+        m.roc_auc(ordered).join(m.average_precision(ordered), "run_id", "full")
         .join(m.log_loss(scores), "run_id", "full")
         .join(tuned, "run_id", "full")
         .join(unknown, "run_id", "full")
