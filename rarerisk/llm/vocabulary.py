@@ -6,6 +6,7 @@ import os
 import re
 from collections import defaultdict
 from functools import cached_property
+from itertools import count
 
 import numpy as np
 import sentencepiece
@@ -64,8 +65,8 @@ class PieceVocabulary:
 
 def distinct_units(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The distinct units of normalized ``texts``, each unit's place in that list, and each text's first unit."""
-    index: defaultdict[str, int] = defaultdict()
-    index.default_factory = index.__len__
+    # A factory that refers back to the dictionary would keep all units in memory until the next garbage collection.
+    index: defaultdict[str, int] = defaultdict(count().__next__)
     parts, ends = [], [0]
     for text in texts:
         found = UNIT.findall(text)

@@ -1,12 +1,14 @@
 """Token counts and piece ids against the tokenizer library."""
 
+import gc
+
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rarerisk.llm.pieces import PieceCodec, round_trip
 from rarerisk.llm.token_counts import count_texts, count_tokens
-from rarerisk.llm.vocabulary import read_model
+from rarerisk.llm.vocabulary import distinct_units, read_model
 
 MODEL = read_model()
 LIBRARY = sentencepiece.SentencePieceProcessor(model_proto=MODEL)
@@ -32,3 +34,14 @@ def test_nulls_repeats_and_clashing_columns(spark):
     assert [(r.n_bytes, r.n_tokens, r.over_limit) for r in counted] == [(0, 0, False), (3, 2, True), (3, 2, True)]
     assert sorted(r.decoded for r in round_trip(df, MODEL).collect()) == ["", "a b", "a b"]
     assert round_trip(df.limit(0), MODEL).count() == 0
+
+
+def test_units_are_freed_without_a_garbage_collection():
+    gc.collect()
+    gc.disable()
+    try:
+        units, places, ends = distinct_units(["▁a▁b", "▁b"])
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+    assert (units, places.tolist(), ends.tolist()) == (["▁a", "▁b"], [0, 1, 1], [0, 2, 3])
