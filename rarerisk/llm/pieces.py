@@ -147,6 +147,10 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
 
 
+def _lists(ids: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
+
+
 def encode_pieces(text: Column, model: bytes) -> Column:
     """Column of piece ids (array of int) of ``text``; an empty array for null or empty text."""
     held: list[PieceCodec] = []
@@ -155,8 +159,7 @@ def encode_pieces(text: Column, model: bytes) -> Column:
     def encode(batch: pa.Array) -> pa.Array:
         if not held:
             held.append(PieceCodec(model))
-        ids, starts = held[0].encode(batch.to_pylist())
-        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
+        return _lists(*held[0].encode(batch.to_pylist()))
 
     return encode(text)
 
@@ -182,5 +185,16 @@ def round_trip(documents: DataFrame, model: bytes, text: str = "text") -> DataFr
     Each row is encoded on its own: repeated rows and null ids stay as they are, null texts
     count as empty. Columns of these two names are replaced.
     """
-    encoded = documents.withColumn("pieces", encode_pieces(F.col(text), model))
-    return encoded.withColumn("decoded", decode_pieces(F.col("pieces"), model))
+    held: list[PieceCodec] = []
+
+    # One function for both steps: as two, Spark would encode every text again to decode it.
+    @F.arrow_udf("struct<pieces: array<int>, decoded: string>")
+    def encode_and_decode(batch: pa.Array) -> pa.Array:
+        if not held:
+            held.append(PieceCodec(model))
+        ids, starts = held[0].encode(batch.to_pylist())
+        return pa.StructArray.from_arrays([_lists(ids, starts), pa.array(held[0].decode(ids, starts), pa.string())],
+                                          ["pieces", "decoded"])
+
+    coded = encode_and_decode(text)
+    return documents.withColumns({"pieces": coded["pieces"], "decoded": coded["decoded"]})

@@ -45,3 +45,9 @@ def test_units_are_freed_without_a_garbage_collection():
     finally:
         gc.enable()
     assert (units, places.tolist(), ends.tolist()) == (["▁a", "▁b"], [0, 1, 1], [0, 2, 3])
+
+
+def test_round_trip_encodes_each_text_once(spark):
+    coded = round_trip(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), MODEL)
+    plan = coded._jdf.queryExecution().executedPlan().toString()
+    assert "pythonUDF0" in plan and "pythonUDF1" not in plan
