@@ -15,7 +15,8 @@ import math
 import re
 import sys
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,33 +129,42 @@ def read_number(text: str | None) -> tuple[float | None, bool]:
     return None, True
 
 
-def typed_record(fields: list[str | None]) -> dict:
-    rec = dict(zip(RECORD_FIELDS, fields))
-    bad = False
+def body_rows(kind: str | None, body: str | None) -> list[list[str | None]]:
+    """The text fields of each record of one request body."""
+    if body is None or body == "" or kind is None:
+        return []
+    return parse_json_records(body) if kind == "json" else parse_csv_records(body)
+
+
+def typed_records(rows: list[list[str | None]]) -> pa.StructArray:
+    """Records (RECORD_STRUCT) from their text fields, built a column at a time."""
+    texts = dict(zip(RECORD_FIELDS, zip(*rows) if rows else [()] * len(RECORD_FIELDS)))
+    columns = [pa.array(texts[f], pa.string()) for f in RECORD_FIELDS]
+    bad = np.zeros(len(rows), bool)
     for f in NUMERIC_FIELDS:
-        v, b = read_number(rec[f])
-        rec[f"n_{f}"] = v
-        bad = bad or b
-    rec["bad"] = bad
-    return rec
+        values, unreadable = zip(*map(read_number, texts[f])) if rows else ((), ())
+        columns.append(pa.array(values, pa.float64()))
+        bad |= np.array(unreadable, bool)
+    return pa.StructArray.from_arrays([*columns, pa.array(bad)], [f.name for f in RECORD_STRUCT.fields])
 
 
 def parse_body(kind: str | None, body: str | None) -> list[dict]:
     """The records of one request body, empty when none can be read."""
-    if body is None or body == "" or kind is None:
-        return []
-    rows = parse_json_records(body) if kind == "json" else parse_csv_records(body)
-    return [typed_record(r) for r in rows]
+    return typed_records(body_rows(kind, body)).to_pylist()
 
 
-def _parse_batch(kind: pd.Series, body: pd.Series) -> pd.Series:
-    return pd.Series([parse_body(k, b) for k, b in zip(kind, body)])
+def _parse_batch(kind: pa.Array, body: pa.Array) -> pa.Array:
+    rows, ends = [], [0]
+    for k, b in zip(kind, body):
+        rows += body_rows(k.as_py(), b.as_py())
+        ends.append(len(rows))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), typed_records(rows))
 
 
 # Parsing is deterministic, but it is declared otherwise so that the optimizer
 # evaluates it exactly once per row: filters on its output are not pushed below
 # it (which would parse every body a second time).
-_parse_udf = F.pandas_udf(_parse_batch, T.ArrayType(RECORD_STRUCT)).asNondeterministic()
+_parse_udf = F.arrow_udf(_parse_batch, T.ArrayType(RECORD_STRUCT)).asNondeterministic()
 
 
 def with_records(df: DataFrame, content_type: str = "content_type", body: str = "body") -> DataFrame:

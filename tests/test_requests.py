@@ -4,7 +4,7 @@
 from pyspark.sql import functions as F
 
 from rarerisk.operators import requests as rq
-from rarerisk.sources.payloads import explode_records, parse_body, with_records
+from rarerisk.sources.payloads import explode_records, parse_body, typed_records, with_records
 
 HEADER = "id,gender,age,hypertension,heart_disease,ever_married,work_type,Residence_type,avg_glucose_level,bmi,smoking_status"
 ROW = "7,Male,72,0,0,Yes,Private,Urban,85.5,24.9,never smoked"
@@ -93,3 +93,11 @@ def test_unknown_features_are_zero(spark):
     numbered = rq.with_numbers(with_records(df), F.col("records")[0])
     row = numbered.select(rq.feature_array(["age", "height"], F.col("records")[0], F.lit(1.0), None).alias("x")).first()
     assert row.x == [72.0, 0.0]
+
+
+def test_records_are_built_by_column():
+    rows = [["7", "Male", "72", " 1 ", "N/A"] + [None] * 6, ["8"] + [None] * 8 + ["many", None]]
+    records = typed_records(rows)
+    assert records.field("n_hypertension").to_pylist() == [1.0, None]
+    assert records.field("bad").to_pylist() == [False, True]
+    assert len(typed_records([])) == 0
