@@ -21,6 +21,11 @@ from rarerisk.functions.text import SIGNED_NUMBER, finite, full_number, trim_ws
 from rarerisk.schema import LABELLED_SCHEMA, MISSING_TOKENS
 
 
+# Numbers short enough for any numeric field of their kind.
+PLAIN_WHOLE = r"\A-?[0-9]{1,9}\z"
+PLAIN_DECIMAL = r"\A-?[0-9]{1,9}([.][0-9]{1,20})?\z"
+
+
 def _first_line(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -108,7 +113,11 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType = LAB
     as_text = T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
     numeric = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]
 
-    def number(row: Column, field: T.StructField) -> Column:
+    def plain(row: Column, field: T.StructField) -> Column:
+        """Whether the text is a short number as files usually have it, which needs no closer look."""
+        return row[field.name].rlike(PLAIN_DECIMAL if isinstance(field.dataType, T.DoubleType) else PLAIN_WHOLE)
+
+    def careful_number(row: Column, field: T.StructField) -> Column:
         text = trim_ws(row[field.name])
         value = finite(full_number(text))
         if isinstance(field.dataType, T.DoubleType):
@@ -117,16 +126,22 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType = LAB
         whole = F.when(value == F.floor(value), value.try_cast(field.dataType))
         return F.when(value.isNotNull(), F.coalesce(text.try_cast(field.dataType), whole))
 
+    def number(row: Column, field: T.StructField) -> Column:
+        return F.when(plain(row, field), row[field.name].try_cast(field.dataType)).otherwise(careful_number(row, field))
+
     def is_bad(row: Column) -> Column:
         bad = F.lit(False)
         for field in numeric:
-            bad = bad | F.coalesce(number(row, field).isNull() & (F.lower(trim_ws(row[field.name])) != "n/a"), F.lit(False))
-        return bad
+            text = row[field.name]
+            unreadable = careful_number(row, field).isNull() & (F.lower(trim_ws(text)) != "n/a")
+            bad = bad | F.when(text.isNull() | plain(row, field), F.lit(False)).otherwise(unreadable)
+        return F.coalesce(bad, F.lit(False))
 
     rows = F.from_json("line", as_text)
-    parsed = lines.withColumn("_rows", F.when(~F.exists(rows, is_bad), rows))
     blank = trim_ws(F.col("line")) == ""
-    quarantine = parsed.where(F.col("_rows").isNull() & ~blank).select("file", "line")
+    quarantine = lines.where(F.coalesce(F.exists(rows, is_bad), F.lit(True)) & ~blank)
+    # The list of one list, and the outer explode, have each line parsed once: no condition on the parsed rows repeats it.
+    good = F.flatten(F.filter(F.array(rows), lambda parsed: ~F.exists(parsed, is_bad)))
     record = F.col("r")
-    return parsed.select(F.explode("_rows").alias("r")).select(*[
+    return lines.select(F.posexplode_outer(good).alias("at", "r")).where(F.col("at").isNotNull()).select(*[
         (number(record, f) if f in numeric else record[f.name]).alias(f.name) for f in schema.fields]), quarantine

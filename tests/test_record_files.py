@@ -24,3 +24,11 @@ def test_bad_numbers_go_to_the_quarantine(spark, scratch):
     records, quarantine = read_json_records(spark, scratch)
     assert [(r.id, r.age) for r in records.collect()] == [(2, 41.0)]
     assert {r.line for r in quarantine.collect()} == {lines[0], lines[2]}
+
+
+def test_each_line_is_parsed_once(spark, scratch):
+    with open(f"{scratch}/a.json", "w") as out:
+        out.write('{"id": 1, "age": "1.5 "}\n[{"id": 2.0}, {"id": 3}]\n[{"id": 4}, {"id": 5.5}]\n[]\n')  # made-up records
+    for part, rows in zip(read_json_records(spark, scratch), (3, 1)):
+        assert part._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+        assert part.count() == rows
