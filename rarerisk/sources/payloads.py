@@ -14,6 +14,8 @@ import json
 import math
 import re
 import sys
+from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -72,44 +74,56 @@ def _json_text(v, nested: bool = False):
     return json.dumps(v, ensure_ascii=False)
 
 
+_DECODER = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
+
+
 def parse_json_records(body: str) -> list[list[str | None]]:
     """An object is one record; a list of objects one per element; else none."""
     try:
-        value = json.loads(body, parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
+        value = _DECODER.decode(body)
         objs = value if isinstance(value, list) else [value]
         if not all(isinstance(x, dict) for x in objs):
             return []
-        return [[_json_text(o.get(f)) for f in RECORD_FIELDS] for o in objs]
+        return [[v if type(v := o.get(f)) is str else _json_text(v) for f in RECORD_FIELDS] for o in objs]
     except (ValueError, RecursionError):  # also a body nested too deeply to read
         return []
 
 
+def _csv_rows(body: str) -> list[list[str]]:
+    """The cells of each line; a blank line has none."""
+    plain = body.replace("\r\n", "\n")
+    if '"' not in plain and "\r" not in plain:
+        return [line.split(",") if line else [] for line in plain.split("\n")]
+    # The reader would end a line at a lone carriage return, so a spare character stands in for it.
+    spare = next(c for c in map(chr, range(0xE000, 0x10FFFF)) if c not in body) if LONE_RETURN.search(body) else ""
+    rows = list(csv.reader(io.StringIO(LONE_RETURN.sub(spare, body), newline="")))
+    return [[cell.replace(spare, "\r") for cell in row] for row in rows] if spare else rows
+
+
+@lru_cache(maxsize=1024)
+def _record_cells(header: tuple[str, ...]) -> itemgetter:
+    """Takes the record fields, by their first place in the header, from a line with one empty cell more than that."""
+    return itemgetter(*[header.index(f) if f in header else len(header) for f in RECORD_FIELDS])
+
+
 def parse_csv_records(body: str) -> list[list[str | None]]:
     """First line is the header (names in any order); each later non-blank line is
     a record; a carriage return ends a line only before a line feed; RFC 4180 quoting; empty fields are null; short lines pad with null;
     a line longer than the header voids the whole body."""
     try:
-        # The reader would end a line at a lone carriage return, so a spare character stands in for it.
-        spare = next(c for c in map(chr, range(0xE000, 0x10FFFF)) if c not in body) if LONE_RETURN.search(body) else ""
-        rows = list(csv.reader(io.StringIO(LONE_RETURN.sub(spare, body), newline="")))
-        if spare:
-            rows = [[cell.replace(spare, "\r") for cell in row] for row in rows]
+        rows = _csv_rows(body)
     except csv.Error:
         return []
     if not rows:
         return []
-    header = rows[0]
-    index = {}
-    for i, name in enumerate(header):
-        index.setdefault(name, i)
+    width, fields = len(rows[0]), _record_cells(tuple(rows[0]))
     out = []
     for row in rows[1:]:
         if not row or (len(row) == 1 and row[0].strip() == ""):
             continue
-        if len(row) > len(header):
+        if len(row) > width:
             return []
-        out.append([(row[index[f]] or None) if f in index and index[f] < len(row) else None
-                    for f in RECORD_FIELDS])
+        out.append([cell or None for cell in fields(row + [""] * (width + 1 - len(row)))])
     return out
 
 
@@ -155,8 +169,8 @@ def parse_body(kind: str | None, body: str | None) -> list[dict]:
 
 def _parse_batch(kind: pa.Array, body: pa.Array) -> pa.Array:
     rows, ends = [], [0]
-    for k, b in zip(kind, body):
-        rows += body_rows(k.as_py(), b.as_py())
+    for k, b in zip(kind.to_pylist(), body.to_pylist()):
+        rows += body_rows(k, b)
         ends.append(len(rows))
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), typed_records(rows))
 

@@ -3,6 +3,8 @@
 
 from pyspark.sql import functions as F
 
+from rarerisk.schema import RECORD_FIELDS
+from rarerisk.sources import payloads
 from rarerisk.operators import requests as rq
 from rarerisk.sources.payloads import explode_records, parse_body, typed_records, with_records
 
@@ -101,3 +103,15 @@ def test_records_are_built_by_column():
     assert records.field("n_hypertension").to_pylist() == [1.0, None]
     assert records.field("bad").to_pylist() == [False, True]
     assert len(typed_records([])) == 0
+
+
+def test_csv_layout_is_read_once_for_each_header():
+    payloads._record_cells.cache_clear()
+    for ends in ("\n", "\r\n"):
+        plain = ends.join(["bmi,age,id,age", "24.5,,a,7", "", "30", ""])
+        quoted = plain.replace("24.5", '"24.5"')
+        assert payloads.parse_csv_records(plain) == payloads.parse_csv_records(quoted)
+        first, second = payloads.parse_csv_records(plain)
+        assert dict(zip(RECORD_FIELDS, first)) == dict.fromkeys(RECORD_FIELDS) | {"bmi": "24.5", "id": "a"}
+        assert dict(zip(RECORD_FIELDS, second)) == dict.fromkeys(RECORD_FIELDS) | {"bmi": "30"}
+    assert payloads._record_cells.cache_info().misses == 1
