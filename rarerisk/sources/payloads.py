@@ -17,8 +17,8 @@ import sys
 from functools import lru_cache
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,13 +153,16 @@ def body_rows(kind: str | None, body: str | None) -> list[list[str | None]]:
 def typed_records(rows: list[list[str | None]]) -> pa.StructArray:
     """Records (RECORD_STRUCT) from their text fields, built a column at a time."""
     texts = dict(zip(RECORD_FIELDS, zip(*rows) if rows else [()] * len(RECORD_FIELDS)))
-    columns = [pa.array(texts[f], pa.string()) for f in RECORD_FIELDS]
-    bad = np.zeros(len(rows), bool)
+    columns = {f: pa.array(texts[f], pa.string()) for f in RECORD_FIELDS}
+    numbers, bad = [], pa.array([False] * len(rows), pa.bool_())
     for f in NUMERIC_FIELDS:
-        values, unreadable = zip(*map(read_number, texts[f])) if rows else ((), ())
-        columns.append(pa.array(values, pa.float64()))
-        bad |= np.array(unreadable, bool)
-    return pa.StructArray.from_arrays([*columns, pa.array(bad)], [f.name for f in RECORD_STRUCT.fields])
+        # Most numbers come many times, so each different text is read once.
+        coded = columns[f].dictionary_encode()
+        read = [read_number(t) for t in coded.dictionary.to_pylist()]
+        numbers.append(pa.array([value for value, _ in read], pa.float64()).take(coded.indices))
+        unreadable = pa.array([wrong for _, wrong in read], pa.bool_()).take(coded.indices)
+        bad = pc.or_(bad, unreadable.fill_null(False))
+    return pa.StructArray.from_arrays([*columns.values(), *numbers, bad], [f.name for f in RECORD_STRUCT.fields])
 
 
 def parse_body(kind: str | None, body: str | None) -> list[dict]:

@@ -115,3 +115,12 @@ def test_csv_layout_is_read_once_for_each_header():
         assert dict(zip(RECORD_FIELDS, first)) == dict.fromkeys(RECORD_FIELDS) | {"bmi": "24.5", "id": "a"}
         assert dict(zip(RECORD_FIELDS, second)) == dict.fromkeys(RECORD_FIELDS) | {"bmi": "30"}
     assert payloads._record_cells.cache_info().misses == 1
+
+
+def test_a_number_that_comes_many_times_is_read_once(monkeypatch):
+    read, original = [], payloads.read_number
+    monkeypatch.setattr(payloads, "read_number", lambda text: read.append(text) or original(text))
+    rows = [[{"age": "61", "bmi": bmi}.get(f) for f in RECORD_FIELDS] for bmi in ("24", None, "x", "24") * 50]
+    records = payloads.typed_records(rows).to_pylist()
+    assert sorted(t for t in read if t) == ["24", "61", "x"]
+    assert [(r["n_age"], r["n_bmi"], r["bad"]) for r in records[:4]] == [(61.0, 24.0, False), (61.0, None, False), (61.0, None, True), (61.0, 24.0, False)]
