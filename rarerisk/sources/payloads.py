@@ -14,7 +14,6 @@ import json
 import math
 import re
 import sys
-from functools import lru_cache
 from operator import itemgetter
 
 import pyarrow as pa
@@ -74,13 +73,15 @@ def _json_text(v, nested: bool = False):
     return json.dumps(v, ensure_ascii=False)
 
 
-_DECODER = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
+def json_decoder() -> json.JSONDecoder:
+    """Reads standard JSON and keeps numbers as they were written."""
+    return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_reject_constant)
 
 
-def parse_json_records(body: str) -> list[list[str | None]]:
-    """An object is one record; a list of objects one per element; else none."""
+def parse_json_records(body: str, decoder: json.JSONDecoder | None = None) -> list[list[str | None]]:
+    """An object is one record; a list of objects one per element; else none. Many bodies can share a ``decoder``."""
     try:
-        value = _DECODER.decode(body)
+        value = (decoder or json_decoder()).decode(body)
         objs = value if isinstance(value, list) else [value]
         if not all(isinstance(x, dict) for x in objs):
             return []
@@ -100,23 +101,25 @@ def _csv_rows(body: str) -> list[list[str]]:
     return [[cell.replace(spare, "\r") for cell in row] for row in rows] if spare else rows
 
 
-@lru_cache(maxsize=1024)
 def _record_cells(header: tuple[str, ...]) -> itemgetter:
     """Takes the record fields, by their first place in the header, from a line with one empty cell more than that."""
     return itemgetter(*[header.index(f) if f in header else len(header) for f in RECORD_FIELDS])
 
 
-def parse_csv_records(body: str) -> list[list[str | None]]:
+def parse_csv_records(body: str, layouts: dict[tuple[str, ...], itemgetter] | None = None) -> list[list[str | None]]:
     """First line is the header (names in any order); each later non-blank line is
     a record; a carriage return ends a line only before a line feed; RFC 4180 quoting; empty fields are null; short lines pad with null;
-    a line longer than the header voids the whole body."""
+    a line longer than the header voids the whole body. ``layouts`` keeps what is known of headers from one body to the next."""
     try:
         rows = _csv_rows(body)
     except csv.Error:
         return []
     if not rows:
         return []
-    width, fields = len(rows[0]), _record_cells(tuple(rows[0]))
+    layouts, header = {} if layouts is None else layouts, tuple(rows[0])
+    if header not in layouts:
+        layouts[header] = _record_cells(header)
+    width, fields = len(header), layouts[header]
     out = []
     for row in rows[1:]:
         if not row or (len(row) == 1 and row[0].strip() == ""):
@@ -143,11 +146,12 @@ def read_number(text: str | None) -> tuple[float | None, bool]:
     return None, True
 
 
-def body_rows(kind: str | None, body: str | None) -> list[list[str | None]]:
+def body_rows(kind: str | None, body: str | None, decoder: json.JSONDecoder | None = None,
+              layouts: dict[tuple[str, ...], itemgetter] | None = None) -> list[list[str | None]]:
     """The text fields of each record of one request body."""
     if body is None or body == "" or kind is None:
         return []
-    return parse_json_records(body) if kind == "json" else parse_csv_records(body)
+    return parse_json_records(body, decoder) if kind == "json" else parse_csv_records(body, layouts)
 
 
 def typed_records(rows: list[list[str | None]]) -> pa.StructArray:
@@ -172,8 +176,9 @@ def parse_body(kind: str | None, body: str | None) -> list[dict]:
 
 def _parse_batch(kind: pa.Array, body: pa.Array) -> pa.Array:
     rows, ends = [], [0]
+    decoder, layouts = json_decoder(), {}
     for k, b in zip(kind.to_pylist(), body.to_pylist()):
-        rows += body_rows(k, b)
+        rows += body_rows(k, b, decoder, layouts)
         ends.append(len(rows))
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), typed_records(rows))
 

@@ -106,15 +106,15 @@ def test_records_are_built_by_column():
 
 
 def test_csv_layout_is_read_once_for_each_header():
-    payloads._record_cells.cache_clear()
+    layouts = {}
     for ends in ("\n", "\r\n"):
         plain = ends.join(["bmi,age,id,age", "24.5,,a,7", "", "30", ""])
         quoted = plain.replace("24.5", '"24.5"')
-        assert payloads.parse_csv_records(plain) == payloads.parse_csv_records(quoted)
-        first, second = payloads.parse_csv_records(plain)
+        assert payloads.parse_csv_records(plain, layouts) == payloads.parse_csv_records(quoted, layouts)
+        first, second = payloads.parse_csv_records(plain, layouts)
         assert dict(zip(RECORD_FIELDS, first)) == dict.fromkeys(RECORD_FIELDS) | {"bmi": "24.5", "id": "a"}
         assert dict(zip(RECORD_FIELDS, second)) == dict.fromkeys(RECORD_FIELDS) | {"bmi": "30"}
-    assert payloads._record_cells.cache_info().misses == 1
+    assert len(layouts) == 1
 
 
 def test_a_number_that_comes_many_times_is_read_once(monkeypatch):
