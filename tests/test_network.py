@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rarerisk.functions.network import Layer, forward, network_probability
-from rarerisk.operators.mlp import MLPConfig, _train_step, fit_mlp, glorot_params, unflatten
+from rarerisk.operators.mlp import MLPConfig, _train_step, fit_mlp, glorot_params, prepare_training_rows, unflatten
 from rarerisk.sources.bundle import BundleError, load_bundle, read_bundle, save_bundle, Bundle
 from rarerisk.operators.features import Scaler
 
@@ -169,3 +169,17 @@ def test_stops_at_epoch_16_if_validation_never_improves(spark):
     df = spark.createDataFrame([(i % 2, [float(i % 2), 1.0]) for i in range(60)], "stroke int, features array<double>")
     result = fit_mlp(df, df.where("stroke = 1"), 2, MLPConfig(hidden=(2,), partitions=1))
     assert (result.best_epoch, result.stop_epoch, len(result.history)) == (1, 16, 16)
+
+
+def test_training_rows_are_stored_packed(spark):
+    """Every epoch reads the stored rows again, so thousands of them lie in one, in whole doubles."""
+    rng = np.random.default_rng(4)
+    rows = [(i % 2, x) for i, x in enumerate(rng.normal(size=(500, 2)).tolist())]
+    df = spark.createDataFrame(rows, "stroke int, features array<double>")
+    stored = prepare_training_rows(df, df.limit(50), MLPConfig(partitions=2)).collect()
+    assert len(stored) <= 2
+    held = {c: np.concatenate([np.frombuffer(r[c]) for r in stored]) for c in ("features", "stroke", "validation")}
+    trained = held["validation"] == 0
+    assert trained.sum() == 500 and len(trained) == 550
+    assert sorted(held["features"].reshape(-1, 2)[trained].tolist()) == sorted(x for _, x in rows)
+    assert held["stroke"][trained].sum() == 250
