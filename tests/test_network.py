@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rarerisk import session
 from rarerisk.functions.network import Layer, forward, network_probability
 from rarerisk.operators.mlp import MLPConfig, _train_step, fit_mlp, glorot_params, prepare_training_rows, unflatten
 from rarerisk.sources.bundle import BundleError, load_bundle, read_bundle, save_bundle, Bundle
@@ -183,3 +184,12 @@ def test_training_rows_are_stored_packed(spark):
     assert trained.sum() == 500 and len(trained) == 550
     assert sorted(held["features"].reshape(-1, 2)[trained].tolist()) == sorted(x for _, x in rows)
     assert held["stroke"][trained].sum() == 250
+
+
+def test_training_rows_are_stored_once(spark, monkeypatch):
+    """Copies are counted on the way to the partitions: only the rows dealt to them are written."""
+    written = []
+    monkeypatch.setattr(session, "checkpoint", lambda df, store=session.checkpoint: written.append(df.columns) or store(df))
+    df = spark.createDataFrame([(i % 2, [float(i % 7)]) for i in range(60)], "stroke int, features array<double>")
+    prepare_training_rows(df, df.limit(0), MLPConfig(partitions=2))
+    assert len(written) == 1
