@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rarerisk.operators import sampling
 from rarerisk.operators.neighbours import exact_knn
 from rarerisk.operators.smote import synthetic_rows
+from rarerisk.plans import resampling
 
 
 def labelled(spark, n_neg=950, n_pos=50, copies_of_first=1):
@@ -111,3 +112,15 @@ def test_training_set_counts_on_small_table(spark, data_dir):
     assert sum(v for (part, _, _), v in rows.items() if part == "train") == math.floor(0.8 * 2 * q)
     if p <= 0.6 * q:
         assert {k for k in rows if k[0] == "validation"} == {("validation", 1, True)}
+
+
+@pytest.mark.parametrize("tail_validation", [True, False])
+def test_training_data_counts_copies_once(spark, data_dir, monkeypatch, tail_validation):
+    """The split leaves the records counted, so they are not written out and counted a second time."""
+    counted = []
+    monkeypatch.setattr(sampling, "collapse_copies", lambda df, count=sampling.collapse_copies: counted.append(df) or count(df))
+    records = spark.read.parquet(f"{data_dir}/sf0.001/patient_records.parquet")
+    data = resampling.training_data(records, tail_validation=tail_validation)
+    assert len(counted) == 1
+    kept = sum(df.where(~F.col("synthetic")).count() for df in (data.train, data.validation))
+    assert kept + data.test.count() == records.count()
